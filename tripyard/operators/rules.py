@@ -51,13 +51,10 @@ def _labelled(label: str, value: Callable[[], Column]) -> Callable[[Column], Col
 
 
 def _zone_rule(name: str) -> Rule:
-    zone = F.col(name)
-    return Rule(
-        f"Invalid {name}",
-        "error",
-        lambda _: (zone < MIN_ZONE_ID) | (zone > MAX_ZONE_ID),
-        _labelled(f"Invalid {name}", lambda: zone.cast("string")),
-    )
+    def outside(_: Column) -> Column:
+        return (F.col(name) < MIN_ZONE_ID) | (F.col(name) > MAX_ZONE_ID)
+
+    return Rule(f"Invalid {name}", "error", outside, _labelled(f"Invalid {name}", lambda: F.col(name).cast("string")))
 
 
 def _negative_rule(name: str) -> Rule:

@@ -200,3 +200,135 @@ def quality_report(spark: SparkSession, data_dir: str, start=None, end=None) ->
     hm = hourly_mart(spark, data_dir).where(F.col("stat_date").between(F.lit(lo), F.lit(hi)))
     gated = quality.gate(quality.day_metrics(days, clean))
     return quality.report_text(gated, quality.row_counts(days, clean, zm, hm))
+
+
+# Reference SQL of the queries above whose results plain SQL can state, over the delivered
+# tables registered under their own names; the tests compare the DataFrame jobs with it.
+DAILY_ZONE_STATS_SQL = """
+SELECT pickup_date AS stat_date, pickup_location_id AS zone_id,
+       CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
+       sum(trip_distance) AS total_distance, sum(fare_amount) AS total_fare,
+       sum(tip_amount) AS total_tip, sum(total_amount) AS total_revenue,
+       avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance,
+       sum(tip_amount) / nullif(sum(fare_amount), 0) * 100 AS avg_tip_pct,
+       TIMESTAMPTZ '2024-02-01 00:00:00+00' AS updated_at
+FROM clean_trips
+GROUP BY 1, 2
+"""
+
+HOURLY_PATTERNS_SQL = """
+SELECT pickup_date AS stat_date,
+       CAST(hour(pickup_datetime AT TIME ZONE 'UTC') AS BIGINT) AS hour_of_day,
+       CAST(dayofweek(pickup_datetime AT TIME ZONE 'UTC') + 1 AS BIGINT) AS day_of_week,
+       pickup_location_id,
+       CAST(count(*) AS BIGINT) AS trip_count,
+       avg(fare_amount) AS avg_fare,
+       avg(trunc((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000.0)) AS avg_trip_duration_minutes,
+       TIMESTAMPTZ '2024-02-01 00:00:00+00' AS updated_at
+FROM clean_trips
+WHERE dropoff_datetime IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_TOTALS_SQL = """
+SELECT stat_date, CAST(sum(trip_count) AS BIGINT) AS total_trips, sum(total_revenue) AS total_revenue,
+       CAST(sum(total_passengers) AS BIGINT) AS total_passengers,
+       avg(avg_fare) AS avg_fare, avg(avg_distance) AS avg_distance
+FROM dm_daily_zone_stats
+GROUP BY stat_date
+"""
+
+HOURLY_PROFILE_SQL = """
+SELECT stat_date, hour_of_day, CAST(sum(trip_count) AS BIGINT) AS trip_count, avg(avg_fare) AS avg_fare
+FROM dm_hourly_patterns
+GROUP BY stat_date, hour_of_day
+ORDER BY stat_date, hour_of_day
+"""
+
+ZONE_HOURLY_PROFILE_SQL = """
+SELECT stat_date, pickup_location_id, hour_of_day, CAST(sum(trip_count) AS BIGINT) AS trip_count,
+       avg(avg_fare) AS avg_fare
+FROM dm_hourly_patterns
+GROUP BY stat_date, pickup_location_id, hour_of_day
+ORDER BY stat_date, pickup_location_id, hour_of_day
+"""
+
+TOP_ZONES_SQL = """
+SELECT stat_date, rank, zone_id, trip_count, total_revenue FROM (
+  SELECT stat_date, CAST(row_number() OVER (PARTITION BY stat_date ORDER BY trip_count DESC, zone_id) AS BIGINT) AS rank,
+         zone_id, trip_count, total_revenue
+  FROM dm_daily_zone_stats)
+WHERE rank <= 10
+"""
+
+PARTITION_READINESS_SQL = """
+SELECT CAST(d AS DATE) AS stat_date, coalesce(n, 0) > 0 AS is_ready, CAST(coalesce(n, 0) AS BIGINT) AS row_count
+FROM generate_series(DATE '2023-12-01', DATE '2023-12-31', INTERVAL 1 DAY) AS s(d)
+LEFT JOIN (SELECT pickup_date, count(*) AS n FROM clean_trips GROUP BY 1) c ON c.pickup_date = CAST(s.d AS DATE)
+"""
+
+DATE_SCOPED_SCAN_SQL = """
+SELECT * FROM clean_trips WHERE pickup_date BETWEEN DATE '2023-12-10' AND DATE '2023-12-12'
+"""
+
+DATE_SERIES_SQL = """
+SELECT CAST(d AS DATE) AS stat_date
+FROM (SELECT min(pickup_date) AS lo, max(pickup_date) AS hi FROM clean_trips) b,
+     generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS s(d)
+"""
+
+QUALITY_ROW_COUNTS_SQL = """
+SELECT CAST(s.d AS DATE) AS stat_date,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS clean_trips_count,
+       CAST(coalesce(z.n, 0) AS BIGINT) AS zone_stats_count,
+       CAST(coalesce(h.n, 0) AS BIGINT) AS hourly_patterns_count
+FROM generate_series(DATE '2023-12-01', DATE '2023-12-31', INTERVAL 1 DAY) AS s(d)
+LEFT JOIN (SELECT pickup_date AS k, count(*) AS n FROM clean_trips GROUP BY 1) c ON c.k = CAST(s.d AS DATE)
+LEFT JOIN (SELECT stat_date AS k, count(*) AS n FROM dm_daily_zone_stats GROUP BY 1) z ON z.k = CAST(s.d AS DATE)
+LEFT JOIN (SELECT stat_date AS k, count(*) AS n FROM dm_hourly_patterns GROUP BY 1) h ON h.k = CAST(s.d AS DATE)
+"""
+
+QUALITY_NULL_RATES_SQL = """
+SELECT CAST(s.d AS DATE) AS stat_date, CAST(coalesce(m.total_rows, 0) AS BIGINT) AS total_rows,
+       m.pickup_nulls * 100.0 / nullif(m.total_rows, 0) AS pickup_null_pct,
+       m.fare_nulls * 100.0 / nullif(m.total_rows, 0) AS fare_null_pct,
+       m.total_nulls * 100.0 / nullif(m.total_rows, 0) AS total_null_pct,
+       m.distance_nulls * 100.0 / nullif(m.total_rows, 0) AS distance_null_pct
+FROM generate_series(DATE '2023-12-01', DATE '2023-12-31', INTERVAL 1 DAY) AS s(d)
+LEFT JOIN (
+  SELECT pickup_date, count(*) AS total_rows,
+         count_if(pickup_location_id IS NULL) AS pickup_nulls, count_if(fare_amount IS NULL) AS fare_nulls,
+         count_if(total_amount IS NULL) AS total_nulls, count_if(trip_distance IS NULL) AS distance_nulls
+  FROM clean_trips GROUP BY 1) m ON m.pickup_date = CAST(s.d AS DATE)
+"""
+
+QUALITY_ANOMALIES_SQL = """
+SELECT CAST(s.d AS DATE) AS stat_date, CAST(coalesce(m.total_rows, 0) AS BIGINT) AS total_rows,
+       CAST(coalesce(m.negative_fares, 0) AS BIGINT) AS negative_fares,
+       CAST(coalesce(m.negative_distances, 0) AS BIGINT) AS negative_distances,
+       CAST(coalesce(m.extreme_distances, 0) AS BIGINT) AS extreme_distances,
+       CAST(coalesce(m.extreme_fares, 0) AS BIGINT) AS extreme_fares,
+       coalesce(m.avg_fare, 0.0) AS avg_fare, coalesce(m.avg_distance, 0.0) AS avg_distance
+FROM generate_series(DATE '2023-12-01', DATE '2023-12-31', INTERVAL 1 DAY) AS s(d)
+LEFT JOIN (
+  SELECT pickup_date, count(*) AS total_rows,
+         count_if(fare_amount < 0) AS negative_fares, count_if(trip_distance < 0) AS negative_distances,
+         count_if(trip_distance > 200) AS extreme_distances, count_if(fare_amount > 1000) AS extreme_fares,
+         avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance
+  FROM clean_trips GROUP BY 1) m ON m.pickup_date = CAST(s.d AS DATE)
+"""
+
+BOROUGH_DAILY_TOTALS_SQL = """
+SELECT m.stat_date, lower(trim(z.borough, ' ' || chr(9) || chr(10) || chr(13))) AS borough,
+       CAST(count(*) AS BIGINT) AS zones, CAST(sum(m.trip_count) AS BIGINT) AS total_trips,
+       sum(m.total_revenue) AS total_revenue, sum(m.total_fare) AS total_fare
+FROM dm_daily_zone_stats m LEFT JOIN taxi_zones z ON z.zone_id = m.zone_id
+GROUP BY 1, 2
+"""
+
+ZONE_STATS_ENDPOINT_SQL = """
+SELECT stat_date AS date, zone_id, trip_count, total_passengers, total_distance, total_fare, total_tip,
+       total_revenue, avg_fare, avg_distance, avg_tip_pct
+FROM dm_daily_zone_stats WHERE zone_id = 161 AND stat_date = DATE '2023-12-15'
+"""

@@ -97,3 +97,23 @@ def dedup_trips(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | N
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup day: valid rows, distinct trips and duplicates removed."""
     return dedup.dedup_counts(valid_trips(spark, data_dir))
+
+
+# Reference SQL for the conformance step over the delivered raw table: NaN becomes NULL.
+RAW_CONFORMANCE_SQL = """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS passenger_count,
+       CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
+       CASE WHEN isnan(RatecodeID) THEN NULL ELSE RatecodeID END AS RatecodeID,
+       store_and_fwd_flag, PULocationID, DOLocationID, payment_type,
+       CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
+       CASE WHEN isnan(extra) THEN NULL ELSE extra END AS extra,
+       CASE WHEN isnan(mta_tax) THEN NULL ELSE mta_tax END AS mta_tax,
+       CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip_amount,
+       CASE WHEN isnan(tolls_amount) THEN NULL ELSE tolls_amount END AS tolls_amount,
+       CASE WHEN isnan(improvement_surcharge) THEN NULL ELSE improvement_surcharge END AS improvement_surcharge,
+       CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount,
+       CASE WHEN isnan(congestion_surcharge) THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
+       CASE WHEN isnan(airport_fee) THEN NULL ELSE airport_fee END AS airport_fee
+FROM raw_trips
+"""
