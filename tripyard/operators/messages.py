@@ -26,11 +26,35 @@ TIME_FIELDS = ["pickup_datetime", "dropoff_datetime", "ingestion_timestamp"]
 REQUIRED_FIELDS = ["trip_id", "pickup_datetime", "pickup_location_id"]
 BODY_FIELDS = ["trip_id"] + TIME_FIELDS + INTEGER_FIELDS + DOUBLE_FIELDS
 
-_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
-_WHOLE_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
+_WHOLE_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_FRACTION_TYPES = ["DOUBLE", "FLOAT"]
 _DIGITS = r"^[+-]?[0-9]+$"
 
 
+def _is_whole(kind: Column) -> Column:
+    return kind.isin(*_WHOLE_TYPES)
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_WHOLE_TYPES, *_FRACTION_TYPES) | kind.startswith("DECIMAL")
+
+
+# The body fields as variants, read from the object in one pass.
+_FIELDS_STRUCT = "struct<" + ", ".join(f"{n}: variant" for n in BODY_FIELDS) + ">"
+
+
+def _top_kind(text: Column) -> Column:
+    """Kind of a decodable JSON body's top-level value, from its first non-blank character."""
+    first = F.substring(F.regexp_replace(text, r"^[ \t\n\r]+", ""), 1, 1)
+    return (
+        F.when(first == "{", F.lit("OBJECT"))
+        .when(first == "[", F.lit("ARRAY"))
+        .when(first == '"', F.lit("STRING"))
+        .when(first == "n", F.lit("VOID"))
+        .otherwise(F.lit("SCALAR"))
+    )
+
+
 def _last_char_matches(text: Column, kind: Column) -> Column:
     """The body must end with the closing mark of its top-level value (no trailing text)."""
     last = F.substring(F.rtrim(F.regexp_replace(text, r"[ \t\n\r]+$", "")), -1, 1)
@@ -56,15 +80,15 @@ def _integer_value(name: str) -> Column:
     as_double = F.try_variant_get(f, "$", "double")
     text = F.try_variant_get(f, "$", "string")
     return (
-        F.when(kind.rlike(_WHOLE_TYPES), F.try_variant_get(f, "$", "bigint"))
-        .when(kind.rlike(_NUMBER_TYPES) & (as_double == F.floor(as_double)), as_double.try_cast("long"))
+        F.when(_is_whole(kind), F.try_variant_get(f, "$", "bigint"))
+        .when(_is_number(kind) & (as_double == F.floor(as_double)), as_double.try_cast("long"))
         .when((kind == "STRING") & text.rlike(_DIGITS), text.try_cast("long"))
     )
 
 
 def _double_value(name: str) -> Column:
     kind, f = _kind(name), _field(name)
-    return F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(f, "$", "double"))
+    return F.when(_is_number(kind), F.try_variant_get(f, "$", "double"))
 
 
 def _time_value(name: str) -> Column:
@@ -89,17 +113,16 @@ def parse_bodies(messages: DataFrame, as_of: dt.datetime | str | None = None, ca
     text = F.col("data").cast("string")
     utf8 = is_valid_utf8(F.col("data"))
     staged = messages.select(*keep, utf8.alias("_utf8"), F.when(utf8, F.try_parse_json(text)).alias("_doc"))
-    staged = staged.select("*", F.schema_of_variant("_doc").alias("_kind"))
+    staged = staged.select("*", _top_kind(text).alias("_kind"))
     decoded = F.col("_doc").isNotNull() & _last_char_matches(text, F.col("_kind"))
     staged = staged.select("*", decoded.alias("_decoded"))
     is_object = F.col("_decoded") & F.col("_kind").startswith("OBJECT")
+    fields = F.try_variant_get("_doc", "$", _FIELDS_STRUCT)
     staged = staged.select(
-        *keep,
-        "_utf8",
-        "_decoded",
-        "_kind",
-        is_object.alias("_object"),
-        *[F.when(is_object, F.try_variant_get("_doc", f"$.{n}", "variant")).alias("_f_" + n) for n in BODY_FIELDS],
+        *keep, "_utf8", "_decoded", "_kind", is_object.alias("_object"), F.when(is_object, fields).alias("_fields")
+    )
+    staged = staged.select(
+        *keep, "_utf8", "_decoded", "_kind", "_object", *[F.col("_fields")[n].alias("_f_" + n) for n in BODY_FIELDS]
     )
     staged = staged.select("*", *[F.schema_of_variant(_field(n)).alias("_k_" + n) for n in BODY_FIELDS])
 
@@ -235,22 +258,17 @@ def valid_events(classified: DataFrame, carry: list[str] | None = None) -> DataF
 
 def message_counts(classified: DataFrame) -> DataFrame:
     """One row: messages, dead letters by class, valid events, and distinct (trip, day) among
-    the valid ones. The distinct count is a two-phase aggregate, never one task's set."""
+    the valid ones, from one scan. The distinct count is planned as a two-phase aggregate,
+    never one task's set."""
     valid = F.col("dead_error").isNull()
-    counts = classified.agg(
+    return classified.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("dead_error") == "json_decode_error").alias("json_decode_errors"),
         F.count_if(F.col("dead_error") == "parse_error").alias("parse_errors"),
         F.count_if(F.col("dead_error") == "validation_failed").alias("validation_failed"),
         F.count_if(valid).alias("valid"),
+        F.count_distinct(F.when(valid, F.struct("trip_id", "pickup_date"))).alias("deduplicated"),
     )
-    distinct = (
-        classified.where(valid)
-        .select("trip_id", "pickup_date")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("deduplicated"))
-    )
-    return counts.crossJoin(distinct)
 
 
 def iso_time_texts(messages: DataFrame) -> DataFrame:

@@ -67,24 +67,37 @@ def day_metrics(days: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def _per_day(df: DataFrame, column: str, name: str) -> DataFrame:
+    return df.groupBy(F.col(column).alias("stat_date")).agg(F.count(F.lit(1)).alias(name))
+
+
+_COUNT_COLUMNS = ("clean_trips_count", "zone_stats_count", "hourly_patterns_count")
+
+
+def _zero_filled(joined: DataFrame) -> DataFrame:
+    return joined.select(
+        "stat_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in _COUNT_COLUMNS]
+    )
+
+
 def row_counts(days: DataFrame, clean: DataFrame, zone_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
     """Per day: rows in the clean table and in both marts, 0 when a table has none."""
+    joined = (
+        days.join(_per_day(clean, "pickup_date", "clean_trips_count"), "stat_date", "left")
+        .join(_per_day(zone_mart, "stat_date", "zone_stats_count"), "stat_date", "left")
+        .join(_per_day(hourly_mart, "stat_date", "hourly_patterns_count"), "stat_date", "left")
+    )
+    return _zero_filled(joined)
 
-    def per_day(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.groupBy(F.col(column).alias("stat_date")).agg(F.count(F.lit(1)).alias(name))
 
+def mart_counts(metrics: DataFrame, zone_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
+    """Row counts per day of ``metrics``, reusing its clean-table count instead of a second scan."""
     joined = (
-        days.join(per_day(clean, "pickup_date", "clean_trips_count"), "stat_date", "left")
-        .join(per_day(zone_mart, "stat_date", "zone_stats_count"), "stat_date", "left")
-        .join(per_day(hourly_mart, "stat_date", "hourly_patterns_count"), "stat_date", "left")
-    )
-    return joined.select(
-        "stat_date",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ("clean_trips_count", "zone_stats_count", "hourly_patterns_count")
-        ],
+        metrics.select("stat_date", F.col("total_rows").alias("clean_trips_count"))
+        .join(_per_day(zone_mart, "stat_date", "zone_stats_count"), "stat_date", "left")
+        .join(_per_day(hourly_mart, "stat_date", "hourly_patterns_count"), "stat_date", "left")
     )
+    return _zero_filled(joined)
 
 
 def null_rates(metrics: DataFrame) -> DataFrame:

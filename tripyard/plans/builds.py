@@ -117,8 +117,9 @@ def daily_quality_job(
     zone = read_mart(spark, zone_mart_path, ZONE_MART_SCHEMA).where(F.col("stat_date") == F.lit(day))
     hourly = read_mart(spark, hourly_mart_path, HOURLY_MART_SCHEMA).where(F.col("stat_date") == F.lit(day))
     days = date_series(spark, day, day)
-    gated = quality.gate(quality.day_metrics(days, clean))
-    report = quality.report_text(gated, quality.row_counts(days, clean, zone, hourly))
+    metrics = quality.day_metrics(days, clean)
+    gated = quality.gate(metrics)
+    report = quality.report_text(gated, quality.mart_counts(metrics, zone, hourly))
     result = gated.select("stat_date", "failures", "warnings").join(report, "stat_date").select(
         "stat_date", "status", "failures", "warnings", "report"
     )

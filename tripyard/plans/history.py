@@ -198,8 +198,8 @@ def quality_report(spark: SparkSession, data_dir: str, start=None, end=None) ->
     lo, hi, clean, days = _quality_inputs(spark, data_dir, start, end)
     zm = zone_mart(spark, data_dir).where(F.col("stat_date").between(F.lit(lo), F.lit(hi)))
     hm = hourly_mart(spark, data_dir).where(F.col("stat_date").between(F.lit(lo), F.lit(hi)))
-    gated = quality.gate(quality.day_metrics(days, clean))
-    return quality.report_text(gated, quality.row_counts(days, clean, zm, hm))
+    metrics = quality.day_metrics(days, clean)
+    return quality.report_text(quality.gate(metrics), quality.mart_counts(metrics, zm, hm))
 
 
 # Reference SQL of the queries above whose results plain SQL can state, over the delivered

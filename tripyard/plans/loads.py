@@ -20,6 +20,7 @@ from tripyard.functions.times import use_utc
 from tripyard.operators import canonical, dedup, messages, rules
 from tripyard.sources.clean_table import append_clean
 from tripyard.sources.raw_files import conform_with_flag, read_raw_files
+from tripyard.sources.tables import balance_partitions
 
 
 @dataclass
@@ -67,7 +68,7 @@ def raw_to_messages(
     makes a rerun replace the earlier output.
     """
     use_utc(spark)
-    flagged, obs = _observed_ingest(conform_with_flag(read_raw_files(spark, raw_path)))
+    flagged, obs = _observed_ingest(conform_with_flag(balance_partitions(read_raw_files(spark, raw_path))))
     events = canonical.canonicalize(flagged.where("conformed").drop("conformed"), as_of)
     bodies = events.select(
         F.create_map(
@@ -94,7 +95,7 @@ def raw_batch_load(
     the same trip id and day are not appended again, so a rerun adds nothing.
     """
     use_utc(spark)
-    flagged, obs = _observed_ingest(conform_with_flag(read_raw_files(spark, raw_path)))
+    flagged, obs = _observed_ingest(conform_with_flag(balance_partitions(read_raw_files(spark, raw_path))))
     events = canonical.canonicalize(flagged.where("conformed").drop("conformed"), as_of)
     validated = rules.validate(events, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -122,7 +123,7 @@ def message_batch_ingest(
     changes nothing. Nothing is late in a batch.
     """
     use_utc(spark)
-    classified = messages.classify_messages(messages_df, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = messages.classify_messages(balance_partitions(messages_df), as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         messages.dead_letters(classified, as_of).write.mode("overwrite").json(dead_letter_path)
         events = dedup.dedup_in_windows(messages.valid_events(classified)).persist(StorageLevel.MEMORY_AND_DISK)

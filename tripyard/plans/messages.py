@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.functions.event_json import event_json
 from tripyard.functions.times import use_utc
 from tripyard.operators import dedup, messages, rules
-from tripyard.sources.tables import table_path
+from tripyard.sources.tables import balance_partitions, table_path
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, "trip_messages"))
+    return balance_partitions(spark.read.parquet(table_path(data_dir, "trip_messages")))
 
 
 def parse_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tripyard.functions.times import use_utc
 from tripyard.operators import canonical, dedup, rules
 from tripyard.sources.raw_files import conform_raw, conform_with_flag, read_raw_files
-from tripyard.sources.tables import table_path
+from tripyard.sources.tables import balance_partitions, table_path
 
 DEFAULT_INPUT_LIMIT = 1000
 
 
 def _conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return conform_raw(read_raw_files(spark, table_path(data_dir, "raw_trips")))
+    return conform_raw(balance_partitions(read_raw_files(spark, table_path(data_dir, "raw_trips"))))
 
 
 def raw_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row accounting for a raw load: read, conformed, transformed, skipped, published."""
     use_utc(spark)
-    flagged = conform_with_flag(read_raw_files(spark, table_path(data_dir, "raw_trips")))
+    flagged = conform_with_flag(balance_partitions(read_raw_files(spark, table_path(data_dir, "raw_trips"))))
     return canonical.ingest_counts(flagged)
 
 
