@@ -14,7 +14,14 @@ def read_zone_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     ``fmt`` is ``parquet`` or ``csv`` (with a header line).
     """
     if fmt == "csv":
-        return spark.read.csv(path, header=True, schema=ZONE_DIM_SCHEMA, mode="FAILFAST")
+        return spark.read.csv(
+            path,
+            header=True,
+            schema=ZONE_DIM_SCHEMA,
+            mode="FAILFAST",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
     raw = spark.read.parquet(path)
     return raw.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ZONE_DIM_SCHEMA.fields]
