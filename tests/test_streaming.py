@@ -96,3 +96,15 @@ def test_file_stream_restart_changes_nothing(spark, scratch, sf0001):
     messages = msgs.count()
     valid = ingest.read_progress(spark, f"{scratch}/progress").agg(F.sum("valid_rows")).first()[0]
     assert messages == spark.read.json(f"{scratch}/dead").count() + valid
+
+
+def test_value_streams_are_adapted(spark):
+    from tripyard.streaming.ingest import as_message_stream
+
+    # a made-up broker record in the shape of a Kafka source row, for the test
+    df = spark.createDataFrame(
+        [(bytearray(b'{"trip_id": "x"}'), "trips", 3, 41, T0)],
+        "value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    row = as_message_stream(df).select("message_id", "publish_time", "data").first()
+    assert row["message_id"] == "trips:3:41" and row["publish_time"] == T0 and bytes(row["data"]) == b'{"trip_id": "x"}'

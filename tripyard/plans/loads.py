@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.event_json import event_json
 from tripyard.functions.times import use_utc
 from tripyard.operators import canonical, dedup, messages, rules
-from tripyard.sources.clean_table import append_clean
+from tripyard.sources.clean_table import append_clean, touched_dates
 from tripyard.sources.raw_files import conform_with_flag, read_raw_files
 from tripyard.sources.tables import balance_partitions
 
@@ -100,8 +100,9 @@ def raw_batch_load(
     validated = rules.validate(events, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rules.rule_dead_letters(validated).write.mode("overwrite").json(dead_letter_path)
-        fresh = dedup.dedup_in_windows(validated.where(F.col("is_valid")))
-        appended = append_clean(spark, fresh, clean_path)
+        valid = validated.where(F.col("is_valid"))
+        # the days come from the persisted rows, so the dedup shuffle runs once
+        appended = append_clean(spark, dedup.dedup_in_windows(valid), clean_path, touched_dates(valid))
     finally:
         validated.unpersist()
     return LoadReport(appended, _ingest_counts(obs))

@@ -72,18 +72,21 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, path: str, dates: list[d
     return rows.join(stored, ["trip_id", "pickup_date"], "left_anti")
 
 
-def append_clean(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def append_clean(
+    spark: SparkSession, rows: DataFrame, path: str, dates: list[dt.date] | None = None
+) -> DataFrame:
     """Append trips to the table at ``path``, partitioned by ``pickup_date``, append only.
 
     Stored partitions are never rewritten. Rows already stored under the same trip id and day
     are skipped, so retrying a load that committed adds nothing. A row lacking a not-null
     column fails the write before anything is committed. ``rows`` must hold one row per trip
-    id and day; it should be persisted by the caller since it is read twice (once for the
-    touched days). Returns the appended rows, read from a reliable checkpoint in the
+    id and day. ``dates`` are the days ``rows`` touch (any superset will do); when absent they
+    are computed from ``rows``, which is then read twice. Returns the appended rows, read from a reliable checkpoint in the
     session's checkpoint folder.
     """
     checked = _checked(rows)
-    dates = touched_dates(checked)
+    if dates is None:
+        dates = touched_dates(checked)
     # the new rows are fixed in the checkpoint folder before the append, so the returned set
     # stays what was appended (re-evaluating the anti-join afterwards would find them stored)
     fresh = new_rows_only(spark, checked, path, dates).checkpoint(eager=True)

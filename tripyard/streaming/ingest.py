@@ -54,6 +54,26 @@ def read_message_stream(spark: SparkSession, path: str, files_per_trigger: int =
     )
 
 
+def as_message_stream(stream: DataFrame) -> DataFrame:
+    """Adapt any stream carrying message bodies in ``value`` (such as a Kafka source) to the
+    message shape: ``data`` from ``value``; ``publish_time`` from the source ``timestamp``
+    when there is no publish time; and, without a broker id, ``message_id`` made from the
+    source position (topic, partition, offset) or, failing that, the body hash."""
+    df = stream
+    if "data" not in df.columns and "value" in df.columns:
+        df = df.withColumn("data", F.col("value").cast("binary"))
+    if "publish_time" not in df.columns:
+        source_time = F.col("timestamp") if "timestamp" in df.columns else F.current_timestamp()
+        df = df.withColumn("publish_time", source_time.cast("timestamp"))
+    if "message_id" not in df.columns:
+        if {"topic", "partition", "offset"} <= set(df.columns):
+            mid = F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+        else:
+            mid = F.sha2(F.col("data"), 256)
+        df = df.withColumn("message_id", mid)
+    return df
+
+
 def start_dead_letter_stream(
     stream: DataFrame, path: str, checkpoint: str, as_of: dt.datetime | str, available_now: bool = True
 ) -> StreamingQuery:
