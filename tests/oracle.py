@@ -1,4 +1,4 @@
-"""Compare registered queries with their DuckDB reference SQL over one data folder."""
+"""Run SQL that states what a job returns in DuckDB over the same tables, and normalise rows for comparison."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each job with an expected-result SQL statement returns the same rows as DuckDB running it."""
 
 import pytest
 
@@ -26,7 +26,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_expected_sql(spark, data_root, name, folder):
     query, sql = CASES[name]
     sf_dir = f"{data_root}/{folder}"
     got = spark_rows(query(spark, sf_dir))

@@ -202,7 +202,7 @@ def quality_report(spark: SparkSession, data_dir: str, start=None, end=None) ->
     return quality.report_text(quality.gate(metrics), quality.mart_counts(metrics, zm, hm))
 
 
-# Reference SQL of the queries above whose results plain SQL can state, over the delivered
+# Expected-result SQL of the queries above whose results plain SQL can state, over the delivered
 # tables registered under their own names; the tests compare the DataFrame jobs with it.
 DAILY_ZONE_STATS_SQL = """
 SELECT pickup_date AS stat_date, pickup_location_id AS zone_id,

@@ -99,7 +99,7 @@ def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.dedup_counts(valid_trips(spark, data_dir))
 
 
-# Reference SQL for the conformance step over the delivered raw table: NaN becomes NULL.
+# Expected-result SQL for the conformance step over the delivered raw table: NaN becomes NULL.
 RAW_CONFORMANCE_SQL = """
 SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
        CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS passenger_count,
