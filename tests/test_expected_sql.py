@@ -7,6 +7,8 @@ from tripyard.plans import history, raw_trips
 
 CASES = {
     "raw_conformance": (raw_trips.raw_conformance, raw_trips.RAW_CONFORMANCE_SQL),
+    "trip_ids": (raw_trips.trip_ids, raw_trips.TRIP_IDS_SQL),
+    "canonical_trips": (raw_trips.canonical_trips, raw_trips.CANONICAL_TRIPS_SQL),
     "daily_zone_stats": (history.daily_zone_stats, history.DAILY_ZONE_STATS_SQL),
     "hourly_patterns": (history.hourly_patterns, history.HOURLY_PATTERNS_SQL),
     "daily_totals": (history.daily_totals, history.DAILY_TOTALS_SQL),

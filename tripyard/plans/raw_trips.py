@@ -117,3 +117,61 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
        CASE WHEN isnan(airport_fee) THEN NULL ELSE airport_fee END AS airport_fee
 FROM raw_trips
 """
+
+# Expected-result SQL for the trip ids of the delivered raw table: SHA-256 over the six
+# identifying parts joined by '|', NULL and 0 integers empty, ISO times with microseconds only
+# when non-zero, the fare with two decimals. The id expression is shared by both statements.
+_TRIP_ID_SQL_EXPR = """substr(sha256(concat_ws('|',
+         CASE WHEN coalesce(VendorID, 0) = 0 THEN '' ELSE CAST(VendorID AS VARCHAR) END,
+         coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%dT%H:%M:%S')
+           || CASE WHEN epoch_us(tpep_pickup_datetime) % 1000000 = 0 THEN ''
+                   ELSE '.' || lpad(CAST(epoch_us(tpep_pickup_datetime) % 1000000 AS VARCHAR), 6, '0') END, ''),
+         coalesce(strftime(tpep_dropoff_datetime, '%Y-%m-%dT%H:%M:%S')
+           || CASE WHEN epoch_us(tpep_dropoff_datetime) % 1000000 = 0 THEN ''
+                   ELSE '.' || lpad(CAST(epoch_us(tpep_dropoff_datetime) % 1000000 AS VARCHAR), 6, '0') END, ''),
+         CASE WHEN coalesce(PULocationID, 0) = 0 THEN '' ELSE CAST(PULocationID AS VARCHAR) END,
+         CASE WHEN coalesce(DOLocationID, 0) = 0 THEN '' ELSE CAST(DOLocationID AS VARCHAR) END,
+         coalesce(printf('%.2f', fare_amount), ''))), 1, 32)"""
+
+TRIP_IDS_SQL = """
+WITH r AS (
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+         CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount
+  FROM raw_trips
+)
+SELECT VendorID, CAST(tpep_pickup_datetime AS TIMESTAMPTZ) AS tpep_pickup_datetime,
+       CAST(tpep_dropoff_datetime AS TIMESTAMPTZ) AS tpep_dropoff_datetime, PULocationID, DOLocationID, fare_amount,
+       """ + _TRIP_ID_SQL_EXPR + """ AS trip_id
+FROM r
+"""
+
+# Expected-result SQL for the canonical trips of the delivered raw table: required fields,
+# bounds, passengers (0 becomes NULL, others truncated) and the fixed clock.
+CANONICAL_TRIPS_SQL = """
+WITH r AS (
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, payment_type,
+         CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
+         CASE WHEN isnan(passenger_count) OR passenger_count = 0 THEN NULL
+              ELSE CAST(trunc(passenger_count) AS BIGINT) END AS passengers,
+         CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS dist,
+         CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip,
+         CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total
+  FROM raw_trips
+)
+SELECT """ + _TRIP_ID_SQL_EXPR + """ AS trip_id,
+       CAST(tpep_pickup_datetime AS TIMESTAMPTZ) AS pickup_datetime,
+       CAST(tpep_dropoff_datetime AS TIMESTAMPTZ) AS dropoff_datetime,
+       CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, VendorID AS vendor_id,
+       passengers AS passenger_count, dist AS trip_distance, fare_amount, tip AS tip_amount,
+       total AS total_amount, payment_type, TIMESTAMPTZ '2024-02-01 00:00:00+00' AS ingestion_timestamp
+FROM r
+WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
+  AND (VendorID IS NULL OR VendorID BETWEEN 1 AND 6)
+  AND PULocationID BETWEEN 1 AND 265
+  AND (DOLocationID IS NULL OR DOLocationID BETWEEN 1 AND 265)
+  AND (passengers IS NULL OR passengers BETWEEN 0 AND 9)
+  AND (dist IS NULL OR dist >= 0)
+  AND (tip IS NULL OR tip >= 0)
+  AND (payment_type IS NULL OR payment_type BETWEEN 0 AND 6)
+"""

@@ -64,10 +64,13 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, path: str, dates: list[d
     """Drop rows whose (trip_id, pickup_date) the table already holds, reading only ``dates``."""
     if not dates or not path_exists(spark, path):
         return rows
+    # distinct keys first: repeats of one stored trip are combined map-side, so no join task
+    # receives a hot key's whole history
     stored = (
         spark.read.parquet(path)
         .where(F.col("pickup_date").isin(dates))
         .select("trip_id", "pickup_date")
+        .distinct()
     )
     return rows.join(stored, ["trip_id", "pickup_date"], "left_anti")
 
