@@ -19,14 +19,17 @@ from tripyard.sources.tables import balance_partitions, table_path
 DEFAULT_INPUT_LIMIT = 1000
 
 
-def _conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _conformed(spark: SparkSession, data_dir: str, balanced: bool = True) -> DataFrame:
+    """Conformed raw rows; ``balanced`` spreads a single-split scan before per-row work that
+    is heavier than the shuffle (hashing, formatting, rules)."""
     use_utc(spark)
-    return conform_raw(balance_partitions(read_raw_files(spark, table_path(data_dir, "raw_trips"))))
+    raw = read_raw_files(spark, table_path(data_dir, "raw_trips"))
+    return conform_raw(balance_partitions(raw) if balanced else raw)
 
 
 def raw_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows in the fixed 19-column schema, NaN as NULL."""
-    return _conformed(spark, data_dir)
+    return _conformed(spark, data_dir, balanced=False)
 
 
 def canonical_trips(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
