@@ -108,3 +108,44 @@ def test_value_streams_are_adapted(spark):
     )
     row = as_message_stream(df).select("message_id", "publish_time", "data").first()
     assert row["message_id"] == "trips:3:41" and row["publish_time"] == T0 and bytes(row["data"]) == b'{"trip_id": "x"}'
+
+
+def test_late_data_batches(spark, scratch):
+    """One micro-batch per step, a one-day window and six hours of lateness."""
+    from tripyard.streaming.ingest import CleanBatchWriter
+    from tripyard.schemas import CLEAN_COLUMNS
+
+    day = dt.datetime(2024, 1, 15)
+    steps = [
+        [("a", day + dt.timedelta(hours=1)), ("a", day + dt.timedelta(hours=1))],
+        [("b", day + dt.timedelta(hours=20))],
+        [("b2", day + dt.timedelta(hours=20, seconds=1))],
+        [("c", day + dt.timedelta(hours=2)), ("a", day + dt.timedelta(hours=1))],
+        [("d", day + dt.timedelta(days=1, hours=7))],
+        [("d2", day + dt.timedelta(days=1, hours=7, seconds=1))],
+        [("e", day + dt.timedelta(hours=23))],
+    ]
+    writer = CleanBatchWriter(f"{scratch}/clean", f"{scratch}/archive", f"{scratch}/late", f"{scratch}/progress")
+    emitted = []
+    seq = 0
+    for batch_id, rows in enumerate(steps):
+        data = []
+        for trip, pickup in rows:
+            seq += 1
+            publish = dt.datetime(2024, 1, 20) + dt.timedelta(minutes=seq)
+            data.append((str(seq), publish, trip, pickup, pickup.date(), 100, 1, 1, 1, 1.0, 10.0, 1.0, 11.0, 1, publish))
+        schema = (
+            "message_id string, publish_time timestamp, trip_id string, pickup_datetime timestamp, pickup_date date, "
+            "pickup_location_id long, dropoff_location_id long, vendor_id long, passenger_count long, "
+            "trip_distance double, fare_amount double, tip_amount double, total_amount double, payment_type long, "
+            "ingestion_timestamp timestamp"
+        )
+        batch = spark.createDataFrame(data, schema).withColumn("dropoff_datetime", F.col("pickup_datetime"))
+        before = spark.read.parquet(f"{scratch}/clean").count() if batch_id else 0
+        writer(batch.select("message_id", "publish_time", *CLEAN_COLUMNS), batch_id)
+        emitted.append(spark.read.parquet(f"{scratch}/clean").count() - before)
+    ids = sorted(r["trip_id"] for r in spark.read.parquet(f"{scratch}/clean").collect())
+    assert ids == ["a", "b", "b2", "c", "d", "d2"]
+    assert emitted == [1, 1, 1, 1, 1, 1, 0]
+    late = [r["trip_id"] for r in spark.read.parquet(f"{scratch}/late").collect()]
+    assert late == ["e"]
