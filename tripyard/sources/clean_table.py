@@ -75,6 +75,27 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, path: str, dates: list[d
     return rows.join(stored, ["trip_id", "pickup_date"], "left_anti")
 
 
+def fresh_rows(
+    spark: SparkSession, rows: DataFrame, path: str, dates: list[dt.date] | None = None
+) -> DataFrame:
+    """The rows of ``rows`` the table at ``path`` does not hold yet (by trip id and day), cast
+    to the table schema, checked for not-null columns and fixed in a reliable checkpoint.
+
+    ``dates`` are the days ``rows`` touch (any superset will do); when absent they are
+    computed from ``rows``, which is then read twice. The checkpoint keeps the set stable:
+    re-evaluating the anti-join after an append would find the rows stored.
+    """
+    checked = _checked(rows)
+    if dates is None:
+        dates = touched_dates(checked)
+    return new_rows_only(spark, checked, path, dates).checkpoint(eager=True)
+
+
+def write_clean(rows: DataFrame, path: str) -> None:
+    """Append rows to the table, partitioned by ``pickup_date``; stored partitions are untouched."""
+    layout_for_write(rows).write.mode("append").partitionBy("pickup_date").parquet(path)
+
+
 def append_clean(
     spark: SparkSession, rows: DataFrame, path: str, dates: list[dt.date] | None = None
 ) -> DataFrame:
@@ -83,15 +104,9 @@ def append_clean(
     Stored partitions are never rewritten. Rows already stored under the same trip id and day
     are skipped, so retrying a load that committed adds nothing. A row lacking a not-null
     column fails the write before anything is committed. ``rows`` must hold one row per trip
-    id and day. ``dates`` are the days ``rows`` touch (any superset will do); when absent they
-    are computed from ``rows``, which is then read twice. Returns the appended rows, read from a reliable checkpoint in the
-    session's checkpoint folder.
+    id and day. Returns the appended rows, read from a reliable checkpoint in the session's
+    checkpoint folder.
     """
-    checked = _checked(rows)
-    if dates is None:
-        dates = touched_dates(checked)
-    # the new rows are fixed in the checkpoint folder before the append, so the returned set
-    # stays what was appended (re-evaluating the anti-join afterwards would find them stored)
-    fresh = new_rows_only(spark, checked, path, dates).checkpoint(eager=True)
-    layout_for_write(fresh).write.mode("append").partitionBy("pickup_date").parquet(path)
+    fresh = fresh_rows(spark, rows, path, dates)
+    write_clean(fresh, path)
     return fresh

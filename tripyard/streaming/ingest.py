@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.functions.event_json import event_json
 from tripyard.operators import messages
 from tripyard.schemas import CLEAN_COLUMNS
-from tripyard.sources.clean_table import append_clean, new_rows_only, touched_dates
+from tripyard.sources.clean_table import fresh_rows, touched_dates, write_clean
 from tripyard.sources.tables import path_exists
 from tripyard.streaming.lateness import (
     DEFAULT_LATENESS_SECONDS,
@@ -108,8 +108,12 @@ class CleanBatchWriter:
         self.progress_root = progress_root
         self.window_seconds = window_seconds
         self.lateness_seconds = lateness_seconds
+        # (batch id, greatest pickup after it) of the last batch this process finished
+        self._last: tuple[int, dt.datetime | None] | None = None
 
     def _seen_before(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1]
         if not path_exists(spark, self.progress_root):
             return None
         row = (
@@ -132,12 +136,13 @@ class CleanBatchWriter:
             late = judged.where("late").select("message_id", "trip_id", "pickup_datetime", "publish_time")
             late.write.mode("overwrite").parquet(f"{self.late_root}/batch_id={batch_id}")
             firsts = first_arrivals(judged.where(~F.col("late")), CLEAN_COLUMNS, self.window_seconds)
+            fresh = fresh_rows(spark, firsts, self.clean_path, touched_dates(judged.where(~F.col("late"))))
             archive = f"{self.archive_root}/batch_id={batch_id}"
             if not path_exists(spark, f"{archive}/_SUCCESS"):
-                # a retried batch whose trips were already appended keeps its complete archive
-                fresh = new_rows_only(spark, firsts, self.clean_path, touched_dates(firsts))
+                # written before the append; a retried batch whose trips were already appended
+                # finds it complete and keeps it
                 fresh.select(event_json().alias("value")).write.mode("overwrite").text(archive)
-            emitted = append_clean(spark, firsts, self.clean_path)
+            write_clean(fresh, self.clean_path)
             stats = judged.agg(
                 F.count(F.lit(1)).alias("valid_rows"),
                 F.count_if("late").alias("late_rows"),
@@ -145,9 +150,10 @@ class CleanBatchWriter:
             ).first()
             seen_max = max([t for t in (seen, stats["batch_max"]) if t is not None], default=None)
             progress = spark.createDataFrame(
-                [(batch_id, stats["valid_rows"], stats["late_rows"], emitted.count(), seen_max)], PROGRESS_SCHEMA
+                [(batch_id, stats["valid_rows"], stats["late_rows"], fresh.count(), seen_max)], PROGRESS_SCHEMA
             )
             progress.coalesce(1).write.mode("overwrite").parquet(f"{self.progress_root}/batch_{batch_id:012d}")
+            self._last = (batch_id, seen_max)
             judged.unpersist()
         finally:
             rows.unpersist()

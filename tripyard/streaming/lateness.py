@@ -61,10 +61,11 @@ def with_lateness(
     table = table.groupBy("_w").agg(F.min("_first").alias("_first"))
     suffix = Window.orderBy(F.desc("_w")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cutoffs = table.select(F.col("_w").alias("_window"), F.min("_first").over(suffix).alias("_cutoff_arrival"))
-    size = cutoffs.count()
-    if size <= MAX_BROADCAST_WINDOWS:
-        cutoffs = cutoffs.sparkSession.createDataFrame(cutoffs.collect(), cutoffs.schema)
-        joined = keyed.join(F.broadcast(cutoffs), "_window", "left")
+    # one row per window day: collected only up to the limit, otherwise joined by shuffle
+    small = cutoffs.limit(MAX_BROADCAST_WINDOWS + 1).collect()
+    if len(small) <= MAX_BROADCAST_WINDOWS:
+        lookup = cutoffs.sparkSession.createDataFrame(small, cutoffs.schema)
+        joined = keyed.join(F.broadcast(lookup), "_window", "left")
     else:
         joined = keyed.join(cutoffs, "_window", "left")
     closed_before = F.lit(False)
