@@ -332,3 +332,30 @@ SELECT stat_date AS date, zone_id, trip_count, total_passengers, total_distance,
        total_revenue, avg_fare, avg_distance, avg_tip_pct
 FROM dm_daily_zone_stats WHERE zone_id = 161 AND stat_date = DATE '2023-12-15'
 """
+
+QUALITY_GATE_SQL = """
+WITH m AS (
+  SELECT CAST(s.d AS DATE) AS stat_date, coalesce(t.total_rows, 0) AS total_rows,
+         t.pickup_nulls * 100.0 / nullif(t.total_rows, 0) AS pickup_null_pct,
+         t.fare_nulls * 100.0 / nullif(t.total_rows, 0) AS fare_null_pct,
+         coalesce(t.negative_fares, 0) AS negative_fares, coalesce(t.negative_distances, 0) AS negative_distances
+  FROM generate_series(DATE '2023-12-01', DATE '2023-12-31', INTERVAL 1 DAY) AS s(d)
+  LEFT JOIN (
+    SELECT pickup_date, count(*) AS total_rows, count_if(pickup_location_id IS NULL) AS pickup_nulls,
+           count_if(fare_amount IS NULL) AS fare_nulls, count_if(fare_amount < 0) AS negative_fares,
+           count_if(trip_distance < 0) AS negative_distances
+    FROM clean_trips GROUP BY 1) t ON t.pickup_date = CAST(s.d AS DATE)
+), g AS (
+  SELECT stat_date,
+         list_filter([CASE WHEN total_rows = 0 THEN 'no_clean_rows' END,
+                      CASE WHEN pickup_null_pct > 0 THEN 'pickup_nulls' END,
+                      CASE WHEN negative_fares > 0 THEN 'negative_fares' END,
+                      CASE WHEN negative_distances > 0 THEN 'negative_distances' END], lambda x: x IS NOT NULL) AS failures,
+         list_filter([CASE WHEN fare_null_pct > 10 THEN 'high_fare_null_rate' END], lambda x: x IS NOT NULL) AS warnings
+  FROM m
+)
+SELECT stat_date,
+       CASE WHEN len(failures) > 0 THEN 'fail' WHEN len(warnings) > 0 THEN 'warn' ELSE 'pass' END AS status,
+       failures, warnings
+FROM g
+"""
