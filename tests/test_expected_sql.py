@@ -22,6 +22,7 @@ CASES = {
     "quality_null_rates": (history.quality_null_rates, history.QUALITY_NULL_RATES_SQL),
     "quality_anomalies": (history.quality_anomalies, history.QUALITY_ANOMALIES_SQL),
     "quality_gate": (history.quality_gate, history.QUALITY_GATE_SQL),
+    "quality_report": (history.quality_report, history.QUALITY_REPORT_SQL),
     "borough_daily_totals": (history.borough_daily_totals, history.BOROUGH_DAILY_TOTALS_SQL),
     "zone_stats_endpoint": (history.zone_stats_endpoint, history.ZONE_STATS_ENDPOINT_SQL),
 }

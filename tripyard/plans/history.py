@@ -359,3 +359,38 @@ SELECT stat_date,
        failures, warnings
 FROM g
 """
+
+QUALITY_REPORT_SQL = """
+WITH g AS (""" + QUALITY_GATE_SQL + """),
+a AS (""" + QUALITY_ANOMALIES_SQL + """),
+n AS (""" + QUALITY_NULL_RATES_SQL + """),
+c AS (""" + QUALITY_ROW_COUNTS_SQL + """),
+t AS (
+  SELECT g.stat_date, g.status, 'Data Quality Report for ' || strftime(g.stat_date, '%Y-%m-%d') AS title,
+         c.clean_trips_count, c.zone_stats_count, c.hourly_patterns_count,
+         n.pickup_null_pct, n.fare_null_pct, n.total_null_pct, n.distance_null_pct,
+         a.negative_fares, a.negative_distances, a.extreme_distances, a.extreme_fares, a.avg_fare, a.avg_distance
+  FROM g JOIN a USING (stat_date) JOIN n USING (stat_date) JOIN c USING (stat_date)
+)
+SELECT stat_date, status, concat_ws(chr(10),
+  title, repeat('=', length(title)), '',
+  'Row Counts:',
+  '- clean_trips: ' || format('{:,}', clean_trips_count),
+  '- zone_stats: ' || format('{:,}', zone_stats_count),
+  '- hourly_patterns: ' || format('{:,}', hourly_patterns_count), '',
+  'Null Rates:',
+  '- pickup_location_id: ' || coalesce(printf('%.2f', pickup_null_pct) || '%', 'n/a'),
+  '- fare_amount: ' || coalesce(printf('%.2f', fare_null_pct) || '%', 'n/a'),
+  '- total_amount: ' || coalesce(printf('%.2f', total_null_pct) || '%', 'n/a'),
+  '- trip_distance: ' || coalesce(printf('%.2f', distance_null_pct) || '%', 'n/a'), '',
+  'Anomalies:',
+  '- Negative fares: ' || negative_fares,
+  '- Negative distances: ' || negative_distances,
+  '- Extreme distances (>200mi): ' || extreme_distances,
+  '- Extreme fares (>$1000): ' || extreme_fares, '',
+  'Averages:',
+  '- Average fare: $' || printf('%.2f', avg_fare),
+  '- Average distance: ' || printf('%.2f', avg_distance) || ' miles', '',
+  'Status: ' || CASE WHEN status = 'fail' THEN 'FAILED' ELSE 'PASSED' END) AS report
+FROM t
+"""
