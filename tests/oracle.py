@@ -12,6 +12,10 @@ TABLES = ["raw_trips", "trip_messages", "taxi_zones", "clean_trips", "dm_daily_z
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

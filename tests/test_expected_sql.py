@@ -25,6 +25,8 @@ CASES = {
     "quality_report": (history.quality_report, history.QUALITY_REPORT_SQL),
     "borough_daily_totals": (history.borough_daily_totals, history.BOROUGH_DAILY_TOTALS_SQL),
     "zone_stats_endpoint": (history.zone_stats_endpoint, history.ZONE_STATS_ENDPOINT_SQL),
+    "daily_stats_endpoint": (history.daily_stats_endpoint, history.DAILY_STATS_ENDPOINT_SQL),
+    "hourly_patterns_endpoint": (history.hourly_patterns_endpoint, history.HOURLY_PATTERNS_ENDPOINT_SQL),
 }
 
 

@@ -394,3 +394,26 @@ SELECT stat_date, status, concat_ws(chr(10),
   'Status: ' || CASE WHEN status = 'fail' THEN 'FAILED' ELSE 'PASSED' END) AS report
 FROM t
 """
+
+DAILY_STATS_ENDPOINT_SQL = """
+WITH day AS (SELECT * FROM dm_daily_zone_stats WHERE stat_date = DATE '2023-12-15')
+SELECT stat_date AS date, CAST(sum(trip_count) AS BIGINT) AS total_trips, sum(total_revenue) AS total_revenue,
+       CAST(sum(total_passengers) AS BIGINT) AS total_passengers, avg(avg_fare) AS avg_fare,
+       avg(avg_distance) AS avg_distance,
+       list(struct_pack(zone_id := zone_id, trip_count := trip_count, total_revenue := total_revenue)
+            ORDER BY trip_count DESC, zone_id)[1:10] AS top_zones
+FROM day
+GROUP BY stat_date
+"""
+
+HOURLY_PATTERNS_ENDPOINT_SQL = """
+WITH hours AS (
+  SELECT stat_date, hour_of_day, CAST(sum(trip_count) AS BIGINT) AS trip_count, avg(avg_fare) AS avg_fare
+  FROM dm_hourly_patterns WHERE stat_date = DATE '2023-12-15'
+  GROUP BY stat_date, hour_of_day
+)
+SELECT stat_date AS date, CAST(NULL AS BIGINT) AS zone_id,
+       list(struct_pack(hour := hour_of_day, trip_count := trip_count, avg_fare := avg_fare) ORDER BY hour_of_day) AS patterns
+FROM hours
+GROUP BY stat_date
+"""
