@@ -185,4 +185,5 @@ def read_archive_lines(spark: SparkSession, archive_root: str) -> DataFrame:
 
 
 def read_progress(spark: SparkSession, progress_root: str) -> DataFrame:
+    """Per micro-batch: valid, late and emitted rows and the greatest pickup seen after it."""
     return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{progress_root}/batch_*")
