@@ -133,3 +133,44 @@ def test_payload_excerpt_matches_python_decode(spark):
         except UnicodeDecodeError:
             ok = False
         assert row[1] == ok
+
+
+def test_parse_iso_time_against_python(spark):
+    import re
+
+    rng = random.Random(11)
+    shape = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}:\d{2})?)?$")
+    texts = []
+    for _ in range(600):
+        y, mo, d = rng.randrange(1990, 2040), rng.randrange(0, 14), rng.randrange(0, 33)
+        h, mi, s = rng.randrange(0, 26), rng.randrange(0, 62), rng.randrange(0, 62)
+        text = f"{y:04d}-{mo:02d}-{d:02d}"
+        form = rng.randrange(6)
+        if form >= 1:
+            text += rng.choice("T ") + f"{h:02d}"
+        if form >= 2:
+            text += f":{mi:02d}"
+        if form >= 3:
+            text += f":{s:02d}"
+        if form >= 4:
+            text += "." + "".join(rng.choice("0123456789") for _ in range(rng.randrange(1, 9)))
+        if form >= 1 and rng.random() < 0.4:
+            text += rng.choice(["Z", f"+{rng.randrange(0, 15):02d}:{rng.choice([0, 30, 45]):02d}", f"-{rng.randrange(0, 15):02d}:00"])
+        texts.append(text)
+
+    def expected(text):
+        if not shape.match(text):
+            return None
+        normal = re.sub(r"[.,](\d{1,6})\d*", r".\1", text.replace("Z", "+00:00"))
+        try:
+            t = dt.datetime.fromisoformat(normal)
+        except ValueError:
+            return None
+        if t.tzinfo is not None:
+            t = t.astimezone(UTC).replace(tzinfo=None)
+        return t
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r[0]: r[1] for r in df.select("s", parse_iso_time(F.col("s")).cast("timestamp_ntz")).collect()}
+    mismatches = [(t, got[t], expected(t)) for t in texts if got[t] != expected(t)]
+    assert not mismatches, mismatches[:5]
