@@ -19,6 +19,7 @@ from tripyard.functions.event_json import event_json
 from tripyard.functions.times import use_utc
 from tripyard.operators import canonical, dedup, messages, rules
 from tripyard.sources.clean_table import append_clean, touched_dates
+from tripyard.sources.dead_letters import JSON_TIMESTAMP_FORMAT
 from tripyard.sources.raw_files import conform_with_flag, read_raw_files
 from tripyard.sources.tables import balance_partitions
 
@@ -99,7 +100,9 @@ def raw_batch_load(
     events = canonical.canonicalize(flagged.where("conformed").drop("conformed"), as_of)
     validated = rules.validate(events, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rules.rule_dead_letters(validated).write.mode("overwrite").json(dead_letter_path)
+        rules.rule_dead_letters(validated).write.mode("overwrite").option(
+            "timestampFormat", JSON_TIMESTAMP_FORMAT
+        ).json(dead_letter_path)
         valid = validated.where(F.col("is_valid"))
         # the days come from the persisted rows, so the dedup shuffle runs once
         appended = append_clean(spark, dedup.dedup_in_windows(valid), clean_path, touched_dates(valid))
@@ -126,7 +129,9 @@ def message_batch_ingest(
     use_utc(spark)
     classified = messages.classify_messages(balance_partitions(messages_df), as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        messages.dead_letters(classified, as_of).write.mode("overwrite").json(dead_letter_path)
+        messages.dead_letters(classified, as_of).write.mode("overwrite").option(
+            "timestampFormat", JSON_TIMESTAMP_FORMAT
+        ).json(dead_letter_path)
         events = dedup.dedup_in_windows(messages.valid_events(classified)).persist(StorageLevel.MEMORY_AND_DISK)
         events.select(event_json().alias("value")).write.mode("overwrite").text(archive_path)
         appended = append_clean(spark, events, clean_path)

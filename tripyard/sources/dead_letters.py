@@ -20,6 +20,10 @@ DEAD_LETTER_SCHEMA = T.StructType(
 )
 
 
+# Dead-letter JSON keeps times to the microsecond (the default JSON format stops at milliseconds).
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """Dead letters written by the batch or streaming ingest."""
-    return spark.read.schema(DEAD_LETTER_SCHEMA).json(path)
+    return spark.read.schema(DEAD_LETTER_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)

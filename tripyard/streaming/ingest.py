@@ -23,6 +23,7 @@ from tripyard.functions.event_json import event_json
 from tripyard.operators import messages
 from tripyard.schemas import CLEAN_COLUMNS
 from tripyard.sources.clean_table import fresh_rows, touched_dates, write_clean
+from tripyard.sources.dead_letters import JSON_TIMESTAMP_FORMAT
 from tripyard.sources.tables import path_exists
 from tripyard.streaming.lateness import (
     DEFAULT_LATENESS_SECONDS,
@@ -82,6 +83,7 @@ def start_dead_letter_stream(
     writer = (
         messages.dead_letters(classified, as_of)
         .writeStream.format("json")
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
