@@ -105,24 +105,34 @@ def _prefix(depth: int) -> Column:
 
 
 def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Pairs with the leaders of all regions, all pairs within small regions, and the members of
-    crowded regions by their next deeper prefix."""
+    """Pairs with the smallest id of each region; pairs with a leader that differs from order to
+    order and all pairs within small regions; and the members of crowded regions by their next
+    deeper prefix."""
     rows = classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
     rows = rows.select("doc_id", "tree", *(_prefix(d).alias(f"p{d}") for d in DEPTHS))
-    leaders, small = [], []
+    leaders, others, small = [], [], []
     for depth in DEPTHS:
         region = f"p{depth}"
-        found = rows.groupBy(region).agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("leader")).filter("size > 1")
+        found = (
+            rows.groupBy(region)
+            .agg(
+                F.count(F.lit(1)).alias("size"),
+                F.min("doc_id").alias("leader"),
+                F.min(F.struct(F.xxhash64("doc_id", "tree").alias("turn"), "doc_id")).alias("other"),
+            )
+            .filter("size > 1")
+        )
         rows = rows.join(found, region).checkpoint()
         if depth == DEPTHS[1]:
             crowded = rows.select(F.col(region).alias("region"), "doc_id")
         leaders.append(rows.filter("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+        others.append(rows.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")))
         lists = rows.filter((F.col("size") > 2) & (F.col("size") <= SMALL_REGION))
         lists = lists.groupBy(region).agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
         firsts = lists.select("ids", F.posexplode("ids").alias("at", "a"))
         small.append(firsts.select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL_REGION)).alias("b")))
-        rows = rows.filter(F.col("size") > SMALL_REGION).drop("size", "leader")
-    return _union(leaders).distinct(), _union(small).distinct(), crowded
+        rows = rows.filter(F.col("size") > SMALL_REGION).drop("size", "leader", "other")
+    return _union(leaders).distinct(), _union(others + small).filter("a < b").distinct(), crowded
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -132,6 +142,16 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
+def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that known links don't join yet; links within a component change nothing."""
+    return (
+        pairs.join(known.toDF("a", "component_a"), "a", "left")
+        .join(known.toDF("b", "component_b"), "b", "left")
+        .filter("NOT coalesce(component_a, a) <=> coalesce(component_b, b)")
+        .select("a", "b")
+    )
+
+
 def _strays(crowded: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of a crowded region's few members outside its main component with the others."""
     placed = crowded.join(known.toDF("doc_id", "component"), "doc_id", "left").select(
@@ -173,23 +193,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")
     )
     classes = signed.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-    leaders, small, crowded = _candidates(classes)
-    leaders, small = leaders.checkpoint(), small.checkpoint()
-    either = leaders.unionByName(small)
+    leaders, more, crowded = _candidates(classes)
+    leaders, more = leaders.checkpoint(), more.checkpoint()
+    either = leaders.unionByName(more)
     needed = either.select(F.col("a").alias("doc_id")).union(either.select("b")).distinct()
     sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
     sets = sets.dropDuplicates(["doc_id"]).checkpoint()
 
     links = _confirmed(leaders, sets).checkpoint()
-    known = connected_components(links)
-    # Within a component that the leaders already join, further links change nothing.
-    apart = (
-        small.join(known.toDF("a", "component_a"), "a", "left")
-        .join(known.toDF("b", "component_b"), "b", "left")
-        .filter("NOT coalesce(component_a, a) <=> coalesce(component_b, b)")
-        .select("a", "b")
-    )
-    links = links.unionByName(_confirmed(apart.unionByName(_strays(crowded, known)).distinct(), sets))
+    links = links.unionByName(_confirmed(_apart(more, connected_components(links)), sets)).checkpoint()
+    strays = _strays(crowded, connected_components(links))
+    links = links.unionByName(_confirmed(strays.distinct(), sets))
     found = connected_components(links).toDF("head", "component")
     return member.join(found, "head", "left").select(
         "doc_id",
