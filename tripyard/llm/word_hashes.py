@@ -87,15 +87,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running sums that give the hash of any byte span through ``span_hashes``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums that give the hash of any span of 64-bit values through ``sum_hashes``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
     return sums
 
 
-def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte spans; equal bytes give equal hashes wherever they stand."""
+def sum_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans; equal values give equal hashes wherever they stand."""
     inverse = _powers(pow(_BASE, -1, 1 << 64), len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
@@ -113,7 +113,7 @@ def words_of(column: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = Fa
     after[bounds - 1] = False
     starts = np.flatnonzero(here & ~before)
     ends = np.flatnonzero(here & ~after) + 1
-    hashes = span_hashes(prefix_hashes(data), starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    hashes = sum_hashes(prefix_sums(_BYTE_CODES[data]), starts, ends) if len(starts) else np.zeros(0, np.uint64)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
