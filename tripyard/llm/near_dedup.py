@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 #: Least similarity of a link, in percent.
 LEAST_PERCENT = 75
 ORDERS = 24
-DEPTHS = (3, 5, 8)
+DEPTHS = (3, 5)
 SMALL_REGION = 12
 HASHES = ORDERS * DEPTHS[0]
 
@@ -104,42 +104,32 @@ def _prefix(depth: int) -> Column:
     return F.xxhash64("tree", F.slice(turned, F.col("tree") * DEPTHS[0] + 1, depth))
 
 
+def _regions(rows: DataFrame, prefix: str) -> DataFrame:
+    """The rows whose prefix others share, with the size of the region and two leaders of it."""
+    turn = F.struct(F.xxhash64("doc_id", "tree").alias("turn"), "doc_id")
+    found = rows.groupBy(prefix).agg(
+        F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("leader"), F.min(turn).getField("doc_id").alias("other")
+    )
+    return rows.join(found.filter("size > 1"), prefix)
+
+
 def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Pairs with the smallest id of each region; pairs with a leader that differs from order to
-    order and all pairs within small regions; and the members of crowded regions by their next
-    deeper prefix."""
+    """Pairs with the smallest id of each region; all pairs within small regions and, in crowded
+    ones, pairs with leaders that differ from order to order, at two depths; and the members of
+    crowded regions."""
     rows = classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-    rows = rows.select("doc_id", "tree", *(_prefix(d).alias(f"p{d}") for d in DEPTHS))
-    leaders, others, small = [], [], []
-    for depth in DEPTHS:
-        region = f"p{depth}"
-        found = (
-            rows.groupBy(region)
-            .agg(
-                F.count(F.lit(1)).alias("size"),
-                F.min("doc_id").alias("leader"),
-                F.min(F.struct(F.xxhash64("doc_id", "tree").alias("turn"), "doc_id")).alias("other"),
-            )
-            .filter("size > 1")
-        )
-        rows = rows.join(found, region).checkpoint()
-        if depth == DEPTHS[1]:
-            crowded = rows.select(F.col(region).alias("region"), "doc_id")
-        leaders.append(rows.filter("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
-        others.append(rows.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")))
-        lists = rows.filter((F.col("size") > 2) & (F.col("size") <= SMALL_REGION))
-        lists = lists.groupBy(region).agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
-        firsts = lists.select("ids", F.posexplode("ids").alias("at", "a"))
-        small.append(firsts.select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL_REGION)).alias("b")))
-        rows = rows.filter(F.col("size") > SMALL_REGION).drop("size", "leader", "other")
-    return _union(leaders).distinct(), _union(others + small).filter("a < b").distinct(), crowded
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    return whole
+    rows = rows.select("doc_id", "tree", _prefix(DEPTHS[0]).alias("region"), _prefix(DEPTHS[1]).alias("deeper"))
+    rows = _regions(rows, "region").checkpoint()
+    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    lists = rows.filter((F.col("size") > 2) & (F.col("size") <= SMALL_REGION))
+    lists = lists.groupBy("region").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    lists = lists.select("ids", F.posexplode("ids").alias("at", "a"))
+    small = lists.select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL_REGION)).alias("b"))
+    crowded = rows.filter(F.col("size") > SMALL_REGION)
+    deeper = _regions(crowded.select("doc_id", "tree", "deeper"), "deeper")
+    more = small.unionByName(crowded.select(*pair("doc_id", "other"))).unionByName(deeper.select(*pair("doc_id", "other")))
+    crowded = crowded.select("doc_id").distinct()
+    return rows.select(*pair("doc_id", "leader")).filter("a < b").distinct(), more.filter("a < b").distinct(), crowded
 
 
 def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
@@ -152,18 +142,37 @@ def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _strays(crowded: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of a crowded region's few members outside its main component with the others."""
-    placed = crowded.join(known.toDF("doc_id", "component"), "doc_id", "left").select(
-        "region", "doc_id", F.coalesce("component", "doc_id").alias("component")
+def _rarest(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, as ``region, doc_id``, with the set's size and how many
+    shingles it has from there on.
+
+    Two sets that are similar enough share at least one shingle of the first quarter (and one)
+    of either, in any common order. With the rarest first, boilerplate brings no sets together.
+    """
+    each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("region"))
+    shared = each.groupBy("region").agg(F.count(F.lit(1)).alias("held"))
+    ranked = each.join(shared, "region").groupBy("doc_id", "n")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("held", "region"))).alias("order"))
+    most = F.floor(F.col("n") * (100 - LEAST_PERCENT) / 100).cast("int") + 1
+    first = ranked.select("doc_id", "n", F.posexplode(F.slice("order", F.lit(1), most)).alias("at", "x"))
+    return first.filter("x.held > 1").select("x.region", "doc_id", "n", (F.col("n") - F.col("at")).alias("left"))
+
+
+def _strays(regions: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of a region's few members outside its main component with the others."""
+    placed = regions.join(known.toDF("doc_id", "component"), "doc_id", "left").select(
+        "region", "doc_id", "n", "left", F.coalesce("component", "doc_id").alias("component")
     )
     main = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
     main = main.groupBy("region").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
     main = main.filter("components > 1").select("region", F.col("main.component").alias("main"))
     placed = placed.join(main, "region").checkpoint()
-    strays = placed.filter("component != main").select("region", F.col("doc_id").alias("a"), F.col("component").alias("own"))
-    met = strays.join(placed, "region").filter("component != own")
-    return met.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
+    a, b = placed.filter("component != main").alias("a"), placed.alias("b")
+    # At the first shingle that both hold, what is left of the shorter side bounds the overlap.
+    possible = (100 + LEAST_PERCENT) * F.least("a.left", "b.left") >= LEAST_PERCENT * (F.col("a.n") + F.col("b.n"))
+    same = (F.col("a.region") == F.col("b.region")) & (F.col("a.component") != F.col("b.component"))
+    met = a.join(b, same & possible)
+    return met.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -202,7 +211,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = _confirmed(leaders, sets).checkpoint()
     links = links.unionByName(_confirmed(_apart(more, connected_components(links)), sets)).checkpoint()
-    strays = _strays(crowded, connected_components(links))
+    rarest = _rarest(sets.join(crowded, "doc_id", "left_semi"))
+    strays = _strays(rarest, connected_components(links))
     links = links.unionByName(_confirmed(strays.distinct(), sets))
     found = connected_components(links).toDF("head", "component")
     return member.join(found, "head", "left").select(
