@@ -27,7 +27,7 @@ LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astyp
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
-_BYTE_CODES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class Words(NamedTuple):
@@ -113,7 +113,7 @@ def words_of(column: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = Fa
     after[bounds - 1] = False
     starts = np.flatnonzero(here & ~before)
     ends = np.flatnonzero(here & ~after) + 1
-    hashes = sum_hashes(prefix_sums(_BYTE_CODES[data]), starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    hashes = sum_hashes(prefix_sums(BYTE_CODES[data]), starts, ends) if len(starts) else np.zeros(0, np.uint64)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
