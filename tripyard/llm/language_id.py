@@ -92,7 +92,8 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
     for _ in range(EPOCHS):
         # Pieces of a quarter chain; half of them keep their order, so long and short runs occur.
         starts = np.arange(0, max(len(labels) - piece, 0) + 1, piece)
-        starts = starts.repeat(1) if len(starts) < 8 else np.concatenate([starts[: len(starts) // 2], draw.permutation(starts[len(starts) // 2 :])])
+        half = len(starts) // 2
+        starts = np.concatenate([starts[:half], draw.permutation(starts[half:])])
         starts = starts[: len(starts) // 4 * 4] if len(starts) >= 4 else np.resize(starts, 4)
         chains = np.minimum(starts[:, None] + np.arange(piece), len(labels) - 1).reshape(-1, CHAIN_WORDS)
         for chain in np.array_split(draw.permutation(chains), max(1, len(chains) // 64)):

@@ -28,12 +28,16 @@ from tripyard.sources.tables import table_path
 THRESHOLD = 0.3
 BUCKETS = 1 << 15
 DIMENSIONS = 8
+#: Words are hashed by their stem of so many bytes, so inflected forms share an embedding.
+STEM_BYTES = 5
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 #: Labelled documents that the model is fitted on at most, and texts that must hold a known word.
 TRAINING_DOCUMENTS = 6000
 LEAST_TEXTS = 8
-EPOCHS = 6
+#: Passes over the sample: as many as give LEAST_STEPS steps, within these bounds.
+EPOCHS = (6, 40)
+LEAST_STEPS = 800
 
 
 class Model(NamedTuple):
@@ -49,7 +53,8 @@ class Model(NamedTuple):
 def _padded(texts: pa.Array, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every word, with unknown words after each text so that filters never cross texts."""
     words = wh.words_of(texts, wh.ALPHANUMERIC, lower=True)
-    buckets = (words.hashes % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
+    stems = wh.sum_hashes(wh.prefix_sums(wh.BYTE_CODES[words.data]), words.starts, np.minimum(words.starts + STEM_BYTES, words.ends))
+    buckets = (stems % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
     if known is not None:
         buckets[~known[buckets]] = 0
     pad = max(WIDTHS)
@@ -100,9 +105,9 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     order = draw.permutation(len(toxic))
     training, kept = order[len(order) // 4 :], order[: len(order) // 4]
-    steps = 0
-    for _ in range(EPOCHS):
-        for batch in np.array_split(draw.permutation(training), max(1, len(training) // 32)):
+    steps, batches = 0, max(1, len(training) // 32)
+    for _ in range(int(np.clip(LEAST_STEPS // batches, *EPOCHS))):
+        for batch in np.array_split(draw.permutation(training), batches):
             pooled, places = np.zeros((len(batch), sizes)), np.zeros((len(batch), sizes), np.int64)
             for r, doc in enumerate(batch):
                 a, b = first[doc], first[doc + 1]
