@@ -131,9 +131,8 @@ def removed_windows(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     marks = held.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("repeated"))
     paths = texts.join(marks, "doc_id").mapInArrow(
         _paths, "doc_id long, anchor long, path long, check long, start int, edges array<long>"
-    ).checkpoint()
+    )
     source = paths.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start", "check")).alias("source"))
-    source = source.checkpoint()
     placed = paths.select("doc_id", "anchor", "path", "check", "start", F.size("edges").alias("size")).join(
         source, ["anchor", "path"]
     )
