@@ -155,10 +155,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.filter("doc_id IS NOT NULL")
     read = texts.mapInArrow(_anchors, "doc_id long, n_words long, digest binary, anchors array<long>")
-    read = read.dropDuplicates(["doc_id"]).checkpoint()
+    read = read.checkpoint()
     long = read.filter(F.col("n_words") >= WINDOW_WORDS)
     firsts = long.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    sizes = read.select("doc_id", "n_words", "digest").join(firsts, "digest", "left")
+    sizes = read.select("doc_id", "n_words", "digest").dropDuplicates(["doc_id"]).join(firsts, "digest", "left")
     starting = long.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     gone = removed_windows(texts, starting).groupBy("doc_id")
     gone = gone.agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
