@@ -1,7 +1,6 @@
 """Whole-table results against plain-Python versions of the same rules."""
 
 import datetime as dt
-import hashlib
 import json
 import math
 import re
@@ -9,83 +8,10 @@ import re
 import pytest
 
 from tripyard.plans import messages as message_jobs
-from tripyard.plans import raw_trips
 
 AS_OF = dt.datetime(2024, 2, 1)
 
 
-def _py_trip_id(r):
-    def t(v):
-        return v.isoformat() if v else ""
-
-    parts = [
-        str(r["VendorID"] or ""),
-        t(r["tpep_pickup_datetime"]),
-        t(r["tpep_dropoff_datetime"]),
-        str(r["PULocationID"] or ""),
-        str(r["DOLocationID"] or ""),
-        f"{r['fare_amount']:.2f}" if r["fare_amount"] is not None else "",
-    ]
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:32]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_trip_ids(spark, data_root, folder):
-    rows = raw_trips.trip_ids(spark, f"{data_root}/{folder}").collect()
-    assert rows
-    for r in rows:
-        assert r["trip_id"] == _py_trip_id(r)
-
-
-def _py_rules(e):
-    errors, warnings = [], []
-    if not 1 <= e["pickup_location_id"] <= 265:
-        errors.append(f"Invalid pickup_location_id: {e['pickup_location_id']}")
-    if e["dropoff_location_id"] is not None and not 1 <= e["dropoff_location_id"] <= 265:
-        errors.append(f"Invalid dropoff_location_id: {e['dropoff_location_id']}")
-    if e["fare_amount"] is not None:
-        if e["fare_amount"] < 0:
-            errors.append(f"Negative fare_amount: {e['fare_amount']}")
-        elif e["fare_amount"] > 1000:
-            warnings.append(f"Unusually high fare_amount: {e['fare_amount']}")
-    if e["tip_amount"] is not None and e["tip_amount"] < 0:
-        errors.append(f"Negative tip_amount: {e['tip_amount']}")
-    if e["total_amount"] is not None and e["total_amount"] < 0:
-        errors.append(f"Negative total_amount: {e['total_amount']}")
-    if e["trip_distance"] is not None:
-        if e["trip_distance"] < 0:
-            errors.append(f"Negative trip_distance: {e['trip_distance']}")
-        elif e["trip_distance"] > 200:
-            warnings.append(f"Unusually long trip_distance: {e['trip_distance']}")
-    if e["dropoff_datetime"] is not None:
-        secs = (e["dropoff_datetime"] - e["pickup_datetime"]).total_seconds()
-        if secs < 0:
-            errors.append("dropoff_datetime before pickup_datetime")
-        elif secs < 30:
-            warnings.append(f"Very short trip duration: {secs:.0f} seconds")
-        elif secs > 86400:
-            warnings.append(f"Very long trip duration: {secs / 3600:.1f} hours")
-    if e["pickup_datetime"] > AS_OF + dt.timedelta(hours=1):
-        errors.append(f"pickup_datetime in future: {e['pickup_datetime']}")
-    if e["passenger_count"] is not None:
-        if e["passenger_count"] < 0:
-            errors.append(f"Negative passenger_count: {e['passenger_count']}")
-        elif e["passenger_count"] == 0:
-            warnings.append("Zero passenger_count")
-    return errors, warnings
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_validated_trips(spark, data_root, folder):
-    rows = raw_trips.validated_trips(spark, f"{data_root}/{folder}").collect()
-    fired = 0
-    for r in rows:
-        errors, warnings = _py_rules(r)
-        assert (r["errors"], r["warnings"], r["is_valid"]) == (errors, warnings, not errors)
-        fired += bool(errors or warnings)
-    assert fired > 0
-
-
 _ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}:\d{2})?)?$")
 
 

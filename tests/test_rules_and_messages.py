@@ -7,86 +7,66 @@ from pyspark.sql import functions as F
 
 from tripyard.operators import canonical, messages, rules
 from tripyard.schemas import RAW_SCHEMA
-from tripyard.sources.raw_files import conform_raw
+from tripyard.sources.raw_files import conform_raw, read_raw_files
 
 AS_OF = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
-BASE = {
-    "VendorID": 1,
-    "tpep_pickup_datetime": dt.datetime(2024, 1, 15, 10, 30),
-    "tpep_dropoff_datetime": dt.datetime(2024, 1, 15, 10, 45),
-    "passenger_count": 2.0,
-    "trip_distance": 5.5,
-    "PULocationID": 132,
-    "DOLocationID": 236,
-    "payment_type": 1,
-    "fare_amount": 25.5,
-    "tip_amount": 5.0,
-    "total_amount": 35.5,
+START = dt.datetime(2024, 1, 9, 18, 5)
+TRIP = {
+    "VendorID": 2,
+    "tpep_pickup_datetime": START,
+    "tpep_dropoff_datetime": START + dt.timedelta(minutes=26),
+    "passenger_count": 3.0,
+    "trip_distance": 7.25,
+    "PULocationID": 48,
+    "DOLocationID": 79,
+    "payment_type": 2,
+    "fare_amount": 31.2,
+    "tip_amount": 4.4,
+    "total_amount": 41.1,
 }
+#: One change to the trip, and the errors and warnings it brings; None: the row is dropped.
+CASES = [
+    ({}, [], []),
+    ({"PULocationID": 300}, None, None),
+    ({"DOLocationID": 0}, None, None),
+    ({"VendorID": 8}, None, None),
+    ({"passenger_count": 11.0}, None, None),
+    ({"passenger_count": -2.0}, None, None),
+    ({"tip_amount": -0.75}, None, None),
+    ({"trip_distance": -2.5}, None, None),
+    ({"tpep_pickup_datetime": None}, None, None),
+    ({"fare_amount": -4.25}, ["Negative fare_amount: -4.25"], []),
+    ({"fare_amount": 1500.5}, [], ["Unusually high fare_amount: 1500.5"]),
+    ({"fare_amount": 1000.0, "trip_distance": 200.0}, [], []),
+    ({"trip_distance": 310.0}, [], ["Unusually long trip_distance: 310.0"]),
+    ({"total_amount": -7.0}, ["Negative total_amount: -7.0"], []),
+    ({"fare_amount": -7.0, "total_amount": -7.5}, ["Negative fare_amount: -7.0", "Negative total_amount: -7.5"], []),
+    ({"tpep_dropoff_datetime": START - dt.timedelta(minutes=4)}, ["dropoff_datetime before pickup_datetime"], []),
+    ({"tpep_dropoff_datetime": START + dt.timedelta(seconds=12)}, [], ["Very short trip duration: 12 seconds"]),
+    ({"tpep_dropoff_datetime": START + dt.timedelta(hours=30)}, [], ["Very long trip duration: 30.0 hours"]),
+    (
+        {"tpep_pickup_datetime": dt.datetime(2024, 2, 3, 4, 5, 6), "tpep_dropoff_datetime": None},
+        ["pickup_datetime in future: 2024-02-03 04:05:06"],
+        [],
+    ),
+    ({"tpep_pickup_datetime": dt.datetime(2024, 2, 1, 1, 0), "tpep_dropoff_datetime": None}, [], []),
+    ({"passenger_count": 0.0}, [], []),
+    ({"fare_amount": float("nan")}, [], []),
+]
 
 
 def _raw(spark, changes):
     rows = []
     for change in changes:
-        row = dict(BASE)
+        row = dict(TRIP)
         row.update(change)
         rows.append(tuple(row.get(f.name) for f in RAW_SCHEMA.fields))
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-def _validated(spark, changes):
-    raw = conform_raw(_raw(spark, changes))
-    return rules.validate(canonical.canonicalize(raw, AS_OF), AS_OF)
-
-
-def test_raw_variants(spark):
-    t = dt.datetime
-    changes = [
-        {},
-        {"PULocationID": 999},
-        {"fare_amount": -10.0},
-        {"fare_amount": 2000.0},
-        {"tip_amount": -5.0},
-        {"trip_distance": -1.0},
-        {"trip_distance": 250.0},
-        {"tpep_dropoff_datetime": t(2024, 1, 15, 10, 0)},
-        {"tpep_dropoff_datetime": t(2024, 1, 15, 10, 30, 10)},
-        {"passenger_count": 0.0},
-        {"passenger_count": -1.0},
-        {"tpep_pickup_datetime": None},
-        {"DOLocationID": 266},
-        {"VendorID": 7},
-        {"passenger_count": 10.0},
-        {"total_amount": -1.0},
-        {"tpep_dropoff_datetime": t(2024, 1, 16, 11, 30)},
-        {"tpep_pickup_datetime": t(2024, 2, 1, 1, 0, 1), "tpep_dropoff_datetime": None},
-        {"fare_amount": -10.0, "total_amount": -1.0},
-        {"fare_amount": 1000.0, "trip_distance": 200.0},
-        {"tpep_pickup_datetime": t(2024, 2, 1, 1, 0), "tpep_dropoff_datetime": None},
-        {"passenger_count": 0.5},
-        {"fare_amount": float("nan")},
-    ]
-    got = _validated(spark, [dict(c, RatecodeID=float(i)) for i, c in enumerate(changes)])
-    out = {}
-    for r in _raw_with_index(spark, changes).collect():
-        out[r["idx"]] = r
-    assert set(out) == {0, 2, 3, 6, 7, 8, 9, 15, 16, 17, 18, 19, 20, 21, 22}
-    assert out[0]["errors"] == [] and out[0]["warnings"] == []
-    assert out[2]["errors"] == ["Negative fare_amount: -10.0"]
-    assert out[3]["warnings"] == ["Unusually high fare_amount: 2000.0"] and out[3]["is_valid"]
-    assert out[6]["warnings"] == ["Unusually long trip_distance: 250.0"]
-    assert out[7]["errors"] == ["dropoff_datetime before pickup_datetime"]
-    assert out[8]["warnings"] == ["Very short trip duration: 10 seconds"]
-    assert out[9]["passenger_count"] is None and out[9]["warnings"] == []
-    assert out[15]["errors"] == ["Negative total_amount: -1.0"]
-    assert out[16]["warnings"] == ["Very long trip duration: 25.0 hours"]
-    assert out[17]["errors"] == ["pickup_datetime in future: 2024-02-01 01:00:01"]
-    assert out[18]["errors"] == ["Negative fare_amount: -10.0", "Negative total_amount: -1.0"]
-    assert out[19]["errors"] == [] and out[19]["warnings"] == []
-    assert out[20]["errors"] == []
-    assert out[21]["passenger_count"] == 0
-    assert out[22]["fare_amount"] is None
-    assert len(got.collect()) == 15
+def test_messages_of_each_rule(spark):
+    found = {r["idx"]: (r["errors"], r["warnings"]) for r in _raw_with_index(spark, [c for c, _, _ in CASES]).collect()}
+    assert found == {k: (errors, warnings) for k, (_, errors, warnings) in enumerate(CASES) if errors is not None}
 
 
 def _raw_with_index(spark, changes):
@@ -100,7 +80,7 @@ def _raw_with_index(spark, changes):
 
 
 def test_reject_reasons(spark):
-    changes = [{"tpep_pickup_datetime": None}, {"PULocationID": None}, {"PULocationID": 999, "tip_amount": -5.0}, {}]
+    changes = [{"tpep_pickup_datetime": None}, {"PULocationID": None}, {"PULocationID": 300, "tip_amount": -0.75}, {}]
     got = canonical.rejected_rows(conform_raw(_raw(spark, changes)), AS_OF).collect()
     assert [(r["reject_reason"], r["bad_columns"]) for r in got] == [
         ("missing_pickup_datetime", []),
@@ -111,15 +91,17 @@ def test_reject_reasons(spark):
 
 def test_rules_straight_on_events(spark):
     base = canonical.canonicalize(conform_raw(_raw(spark, [{}])), AS_OF)
-    variants = base.select(
-        *[c for c in base.columns if c not in ("pickup_location_id", "passenger_count", "tip_amount")],
-        F.lit(999).cast("long").alias("pickup_location_id"),
-        F.lit(0).cast("long").alias("passenger_count"),
-        F.lit(-5.0).alias("tip_amount"),
-    )
-    row = rules.validate(variants, AS_OF).first()
-    assert row["errors"] == ["Invalid pickup_location_id: 999", "Negative tip_amount: -5.0"]
-    assert row["warnings"] == ["Zero passenger_count"]
+    changes = {"pickup_location_id": 0, "dropoff_location_id": 271, "passenger_count": -2, "tip_amount": -0.75, "trip_distance": -2.5}
+    row = rules.validate(base.withColumns({c: F.lit(v).cast(base.schema[c].dataType) for c, v in changes.items()}), AS_OF).first()
+    assert sorted(row["errors"]) == [
+        "Invalid dropoff_location_id: 271",
+        "Invalid pickup_location_id: 0",
+        "Negative passenger_count: -2",
+        "Negative tip_amount: -0.75",
+        "Negative trip_distance: -2.5",
+    ]
+    assert row["warnings"] == [] and not row["is_valid"]
+    assert rules.validate(base.withColumn("passenger_count", F.lit(0).cast("long")), AS_OF).first()["warnings"] == ["Zero passenger_count"]
 
 
 def test_rule_hits_always_fourteen(spark):
@@ -136,19 +118,19 @@ def _bodies(spark, bodies):
 
 def test_message_classes(spark):
     good = {
-        "trip_id": "abc",
-        "vendor_id": 1,
-        "pickup_datetime": "2024-01-15T10:30:00",
-        "dropoff_datetime": "2024-01-15T10:45:00",
-        "pickup_location_id": 132,
-        "dropoff_location_id": 236,
-        "passenger_count": 2,
-        "trip_distance": 5.5,
-        "fare_amount": 25.5,
-        "tip_amount": 5.0,
-        "total_amount": 35.5,
-        "payment_type": 1,
-        "ingestion_timestamp": "2024-01-15T11:00:00",
+        "trip_id": "made-up",
+        "vendor_id": 2,
+        "pickup_datetime": "2024-01-09T18:05:00",
+        "dropoff_datetime": "2024-01-09T18:31:00",
+        "pickup_location_id": 48,
+        "dropoff_location_id": 79,
+        "passenger_count": 3,
+        "trip_distance": 7.25,
+        "fare_amount": 31.2,
+        "tip_amount": 4.4,
+        "total_amount": 41.1,
+        "payment_type": 2,
+        "ingestion_timestamp": "2024-01-09T19:00:00",
         "pickup_date": "1999-01-01",
     }
 
@@ -179,10 +161,15 @@ def test_message_classes(spark):
         body(ingestion_timestamp=KeyError),
         body(ingestion_timestamp=None),
         body(pickup_datetime="2024-01-15T23:30:00-05:00"),
-        body(fare_amount=-10),
+        body(fare_amount=-6.5),
         b"x" * 1500,
         body() + b" trailing",
         body(passenger_count=0),
+        body() + b" " + body(),
+        body() + b"}",
+        body() + b" junk }",
+        body()[:-1] + b', "trip_distance": 1.5}',
+        body()[:-1] + b', "note": NaN}',
     ]
     parsed = messages.parse_bodies(_bodies(spark, bodies), AS_OF)
     rows = {int(r["message_id"]): r for r in parsed.collect()}
@@ -208,8 +195,14 @@ def test_message_classes(spark):
         "json_decode_error",
         "json_decode_error",
         None,
+        "json_decode_error",
+        "json_decode_error",
+        "json_decode_error",
+        None,
+        "json_decode_error",
     ]
-    assert rows[0]["pickup_date"] == dt.date(2024, 1, 15)
+    assert rows[23]["trip_distance"] == 1.5
+    assert rows[0]["pickup_date"] == dt.date(2024, 1, 9)
     assert rows[8]["pickup_location_id"] == 132 and rows[9]["pickup_location_id"] == 132
     assert rows[13]["ingestion_timestamp"] == AS_OF.replace(tzinfo=None)
     assert rows[15]["pickup_datetime"] == dt.datetime(2024, 1, 16, 4, 30)
@@ -219,7 +212,7 @@ def test_message_classes(spark):
     classified = messages.classify_messages(_bodies(spark, bodies), AS_OF)
     dead = {int(r["message_id"]): r for r in messages.dead_letters(classified, AS_OF).collect()}
     assert dead[16]["error"] == "validation_failed"
-    assert dead[16]["errors"] == ["Negative fare_amount: -10.0"]
+    assert dead[16]["errors"] == ["Negative fare_amount: -6.5"]
     assert dead[16]["raw"] is None and dead[1]["errors"] is None
     valid = {int(r["message_id"]) for r in classified.where(F.col("dead_error").isNull()).collect()}
     assert valid | set(dead) == set(range(len(bodies))) and not valid & set(dead)
@@ -235,3 +228,14 @@ def test_event_json_round_trip(spark, sf0001):
     back = messages.parsed_events(messages.parse_bodies(lines, AS_OF)).drop("message_id")
     assert back.count() == events.count()
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_folder_with_files_of_different_columns(spark, scratch):
+    whole = _raw(spark, [{"airport_fee": 1.75, "passenger_count": 2.0}, {"airport_fee": 1.25}])
+    whole.coalesce(1).write.parquet(f"{scratch}/raw", mode="append")
+    older = _raw(spark, [{"passenger_count": 4.0}]).withColumn("passenger_count", F.col("passenger_count").cast("long"))
+    older.drop("airport_fee").coalesce(1).write.parquet(f"{scratch}/raw", mode="append")
+    rows = conform_raw(read_raw_files(spark, f"{scratch}/raw")).collect()
+    assert sorted((r["passenger_count"], r["airport_fee"]) for r in rows if r["airport_fee"]) == [(2.0, 1.75), (3.0, 1.25)]
+    assert [r["passenger_count"] for r in rows if r["airport_fee"] is None] == [4.0]
+    assert canonical.first_rows(read_raw_files(spark, f"{scratch}/raw"), 2).count() == 2

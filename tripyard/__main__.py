@@ -5,19 +5,19 @@ checkpoint folder must be a shared folder for the jobs that append."""
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
 from pyspark.sql import SparkSession
 
-from tripyard.functions.times import DEFAULT_AS_OF
 from tripyard.plans import builds, loads
 from tripyard.streaming import ingest
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripyard", description=__doc__)
-    parser.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(), help="the clock, ISO-8601 (UTC when naive)")
+    parser.add_argument("--as-of", help="the clock, ISO-8601 (UTC when naive); default: now")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     publish = jobs.add_parser("publish", help="raw trip files to one JSON message per canonical trip")
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 def run(argv: list[str], spark: SparkSession) -> dict:
     """Run one job and return what it reports."""
     args = _parser().parse_args(argv)
-    as_of = args.as_of
+    as_of = args.as_of or dt.datetime.now(dt.timezone.utc)
     if args.job == "publish":
         return loads.raw_to_messages(spark, args.raw, args.out, as_of).counts
     if args.job == "raw-load":

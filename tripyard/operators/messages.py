@@ -1,10 +1,9 @@
 """Broker messages to trip events: strict JSON decoding, lax field typing, bounds, and the
 parse and rule dead letters, all as column expressions over one scan of the message table.
 
-Bodies are parsed with Spark's variant JSON parser. Three differences from a Python JSON
-reader remain and are accepted: a duplicate key or a bare ``NaN`` makes a body undecodable,
-and text after a closing bracket is caught only when it ends in something other than the
-bracket.
+Bodies are parsed with Spark's variant JSON parser, which ignores text after the first value. So a
+body must parse as the only item of an array and as the value of an object; nothing but one JSON
+value does both. Of a repeated key the last value counts. A bare ``NaN`` is not JSON.
 """
 
 from __future__ import annotations
@@ -55,15 +54,11 @@ def _top_kind(text: Column) -> Column:
     )
 
 
-def _last_char_matches(text: Column, kind: Column) -> Column:
-    """The body must end with the closing mark of its top-level value (no trailing text)."""
-    last = F.substring(F.rtrim(F.regexp_replace(text, r"[ \t\n\r]+$", "")), -1, 1)
-    return (
-        F.when(kind.startswith("OBJECT"), last == "}")
-        .when(kind.startswith("ARRAY"), last == "]")
-        .when(kind == "STRING", last == '"')
-        .otherwise(last.rlike("[0-9a-zA-Z]"))
-    )
+def _only_value(text: Column) -> Column:
+    """The body as a variant when it holds exactly one JSON value, else NULL."""
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(named.isNotNull() & (F.size(items) == 1), F.get(items, F.lit(0)))
 
 
 def _field(name: str) -> Column:
@@ -108,14 +103,14 @@ def parse_bodies(messages: DataFrame, as_of: dt.datetime | str | None = None, ca
     are kept. A chain of narrow projections, each naming its results so that no expression
     is repeated; no shuffle.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     carry = carry or []
     keep = ["message_id", *carry, "data"]
     text = F.col("data").cast("string")
     utf8 = is_valid_utf8(F.col("data"))
-    staged = messages.select(*keep, utf8.alias("_utf8"), F.when(utf8, F.try_parse_json(text)).alias("_doc"))
+    staged = messages.select(*keep, utf8.alias("_utf8"), F.when(utf8, _only_value(text)).alias("_doc"))
     staged = staged.select("*", _top_kind(text).alias("_kind"))
-    decoded = F.col("_doc").isNotNull() & _last_char_matches(text, F.col("_kind"))
-    staged = staged.select("*", decoded.alias("_decoded"))
+    staged = staged.select("*", F.col("_doc").isNotNull().alias("_decoded"))
     is_object = F.col("_decoded") & F.col("_kind").startswith("OBJECT")
     fields = F.try_variant_get("_doc", "$", _FIELDS_STRUCT)
     staged = staged.select(
@@ -275,7 +270,8 @@ def iso_time_texts(messages: DataFrame) -> DataFrame:
     """For each body that is a JSON object with a string ``pickup_datetime``: the text and its
     UTC instant (NULL when the text is not an ISO-8601 time)."""
     text = F.col("data").cast("string")
-    doc = F.when(is_valid_utf8(F.col("data")), F.try_parse_json(text))
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = F.when(is_valid_utf8(F.col("data")), _only_value(text))
     staged = messages.select("message_id", text.alias("_text"), doc.alias("_doc")).select(
         "*", F.schema_of_variant("_doc").alias("_kind")
     )

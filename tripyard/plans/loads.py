@@ -128,15 +128,16 @@ def message_batch_ingest(
     """
     use_utc(spark)
     classified = messages.classify_messages(balance_partitions(messages_df), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    events = dedup.dedup_in_windows(messages.valid_events(classified))
     try:
         messages.dead_letters(classified, as_of).write.mode("overwrite").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT
         ).json(dead_letter_path)
-        events = dedup.dedup_in_windows(messages.valid_events(classified)).persist(StorageLevel.MEMORY_AND_DISK)
+        events.persist(StorageLevel.MEMORY_AND_DISK)
         events.select(event_json().alias("value")).write.mode("overwrite").text(archive_path)
         appended = append_clean(spark, events, clean_path)
         counts = messages.message_counts(classified).first().asDict()
-        events.unpersist()
     finally:
+        events.unpersist()
         classified.unpersist()
     return LoadReport(appended, counts)

@@ -12,10 +12,39 @@ from tripyard.schemas import RAW_SCHEMA
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """Scan raw trip Parquet from a folder, file or object-store path; a missing path raises.
 
-    The schema is not forced on read, so files with other physical types can still be
-    conformed column by column.
+    Monthly files differ in columns and types. Files with one schema are read together; a column
+    that some files lack is NULL only for those, and one with several types takes a common one.
     """
-    return spark.read.parquet(path)
+    whole = spark.read.parquet(path)
+    groups: dict[str, list[str]] = {}
+    for file in sorted(whole.inputFiles()):
+        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    if len(groups) < 2:
+        return whole
+    parts = [spark.read.parquet(*files) for files in groups.values()]
+    kinds: dict[str, set[T.DataType]] = {}
+    for part in parts:
+        for field in part.schema:
+            kinds.setdefault(field.name, set()).add(field.dataType)
+    common = {name: _common_type(found) for name, found in kinds.items()}
+    union = None
+    for part in parts:
+        part = part.select(*(F.col(c).cast(common[c]).alias(c) for c in part.columns), F.col("_metadata").alias("_metadata"))
+        union = part if union is None else union.unionByName(part, allowMissingColumns=True)
+    return union
+
+
+def _common_type(kinds: set[T.DataType]) -> T.DataType:
+    """A type that holds the values of all kinds: text where numbers or times meet anything else."""
+    if len(kinds) == 1:
+        return next(iter(kinds))
+    if all(isinstance(k, T.IntegralType) for k in kinds):
+        return T.LongType()
+    if all(isinstance(k, T.NumericType) for k in kinds):
+        return T.DoubleType()
+    if all(isinstance(k, (T.TimestampType, T.TimestampNTZType, T.DateType)) for k in kinds):
+        return T.TimestampType()
+    return T.StringType()
 
 
 def _conform_column(df: DataFrame, field: T.StructField) -> tuple[Column, Column]:
