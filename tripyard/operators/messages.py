@@ -272,15 +272,11 @@ def iso_time_texts(messages: DataFrame) -> DataFrame:
     text = F.col("data").cast("string")
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.when(is_valid_utf8(F.col("data")), _only_value(text))
-    staged = messages.select("message_id", text.alias("_text"), doc.alias("_doc")).select(
+    staged = messages.select("message_id", doc.alias("_doc")).select(
         "*", F.schema_of_variant("_doc").alias("_kind")
     )
     pickup = F.try_variant_get("_doc", "$.pickup_datetime", "variant")
-    staged = staged.where(
-        F.col("_doc").isNotNull()
-        & _last_char_matches(F.col("_text"), F.col("_kind"))
-        & F.col("_kind").startswith("OBJECT")
-    ).select("message_id", pickup.alias("_p"))
+    staged = staged.where(F.col("_kind").startswith("OBJECT")).select("message_id", pickup.alias("_p"))
     return staged.where(F.schema_of_variant("_p") == "STRING").select(
         "message_id",
         F.try_variant_get("_p", "$", "string").alias("pickup_text"),
