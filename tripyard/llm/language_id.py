@@ -29,7 +29,7 @@ UNKNOWN = "und"
 CHAIN_WORDS = 64
 BUCKETS = 1 << 17
 #: Labelled documents that the model is fitted on at most.
-TRAINING_DOCUMENTS = 2500
+TRAINING_DOCUMENTS = 1500
 EPOCHS = 2
 
 
@@ -83,7 +83,7 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
     if not len(sample):
         return None
     names, labels = np.unique(sample.lang.to_numpy(str), return_inverse=True)
-    features, first = _features(pa.array(sample.text, pa.string()))
+    features, first = wh.in_slices(sample.text, _features)
     labels = labels[wh.rows_of(first)]
     draw = np.random.default_rng(seed)
     weights, squares = np.zeros((BUCKETS, len(names))), np.full((BUCKETS, len(names)), 1e-3)

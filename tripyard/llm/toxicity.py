@@ -33,7 +33,7 @@ STEM_BYTES = 5
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 #: Labelled documents that the model is fitted on at most, and texts that must hold a known word.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 5000
 LEAST_TEXTS = 8
 #: Passes over the sample: as many as give LEAST_STEPS steps, within these bounds.
 EPOCHS = (6, 40)
@@ -85,9 +85,9 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
     if len(set(toxic)) < 2:
         return None
     draw = np.random.default_rng(seed)
-    words, first = _padded(pa.array(sample.text, pa.string()), None)
+    words, first = wh.in_slices(sample.text, lambda texts: _padded(texts, None))
     rows = np.repeat(np.arange(len(toxic)), np.diff(first))
-    held = np.unique(words * len(toxic) + rows) // len(toxic)
+    held = np.unique(words.astype(np.int64) * len(toxic) + rows) // len(toxic)
     known = np.bincount(held, minlength=BUCKETS) >= min(LEAST_TEXTS, 1 + len(toxic) // 50)
     known[0] = False
     words[~known[words]] = 0
@@ -137,7 +137,8 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
                 value -= 0.01 * mean / (1 - 0.9**steps) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-8)
     responses = [[(table @ kernel[k]).astype(np.float32) for k in range(w)] for w, kernel in zip(WIDTHS, kernels)]
     model = Model(known, responses, values[-3], values[-2], float(values[-1][0]), language, np.zeros(len(names)))
-    logits, guessed = _logits(model, words, first)
+    parts = [_logits(model, words[first[a] : first[b]], first[a : b + 1] - first[a]) for a, b in _blocks(len(toxic))]
+    logits, guessed = (np.concatenate(x) for x in zip(*parts))
     shared = _threshold(logits[kept], toxic[kept])
     for k in range(len(names)):
         own = kept[guessed[kept] == k]
@@ -146,6 +147,10 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
     return model
 
 
+def _blocks(n: int, size: int = 500) -> list[tuple[int, int]]:
+    return [(a, min(a + size, n)) for a in range(0, n, size)]
+
+
 def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
     """The middle of the gap in the logits at which a cut gives the best F1."""
     if not toxic.any():

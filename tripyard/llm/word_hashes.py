@@ -7,7 +7,7 @@ bounds the memory of a slice by bytes of text, whatever the batch holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +73,20 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
         row = end
 
 
+def in_slices(texts: Iterable[str | None], work: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Join what ``work`` gives for slices of a list of texts: rows for words, and first words.
+
+    Only the joined result is held in full, not what it takes to hash a slice.
+    """
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    found, first = [], [np.zeros(1, np.int64)]
+    for part in slices(batch, "text"):
+        words, bounds = work(part.column("text"))
+        found.append(words.astype(np.int32))
+        first.append(bounds[1:] + first[-1][-1])
+    return np.concatenate(found), np.concatenate(first)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows and the offset of each row; null counts as empty."""
     if column.null_count:
