@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.saved import saved
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest reachable id of every linked id, as ``node, component``.
@@ -13,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     node at the smallest one among them (first the larger neighbours, then the smaller ones)
     until every node points at the smallest id of its component. A pass costs two aggregations
     and two joins over at most as many links as before, so a node with very many links is
-    pre-aggregated and its join side can be split. Each pass is checkpointed.
+    pre-aggregated and its join side can be split. Each pass is written out.
     """
     edges = links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).filter("u < v")
-    edges = edges.distinct().checkpoint()
+    edges = saved(edges.distinct())
     before = None
     while True:
         both = edges.select("v", "u").union(edges.select("u", "v")).toDF("node", "near")
@@ -25,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = large.filter("u < v").distinct()
         low = large.groupBy("v").agg(F.min("u").alias("least"))
         small = large.join(low, "v").select(F.col("u").alias("v"), F.col("least").alias("u"))
-        edges = small.unionByName(low.select("v", F.col("least").alias("u"))).filter("u < v").distinct().checkpoint()
+        edges = saved(small.unionByName(low.select("v", F.col("least").alias("u"))).filter("u < v").distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import word_hashes as wh
 from tripyard.llm.components import connected_components
+from tripyard.llm.saved import saved
 from tripyard.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -104,11 +105,23 @@ def _prefix(depth: int) -> Column:
     return F.xxhash64("tree", F.slice(turned, F.col("tree") * DEPTHS[0] + 1, depth))
 
 
+def _alike(one: Column, other: Column) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(one, other) >= LEAST_PERCENT * F.greatest(one, other)
+
+
+def _pairs(found: DataFrame, one: str, other: str) -> DataFrame:
+    """Distinct pairs of two documents, without those whose set sizes rule out a link."""
+    found = found.filter(_alike(F.col(f"{one}.n"), F.col(f"{other}.n")))
+    a, b = F.col(f"{one}.doc_id"), F.col(f"{other}.doc_id")
+    return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).filter("a < b")
+
+
 def _regions(rows: DataFrame, prefix: str) -> DataFrame:
     """The rows whose prefix others share, with the size of the region and two leaders of it."""
-    turn = F.struct(F.xxhash64("doc_id", "tree").alias("turn"), "doc_id")
+    turn = F.struct(F.xxhash64("doc.doc_id", "tree").alias("turn"), "doc")
     found = rows.groupBy(prefix).agg(
-        F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("leader"), F.min(turn).getField("doc_id").alias("other")
+        F.count(F.lit(1)).alias("size"), F.min("doc").alias("leader"), F.min(turn).getField("doc").alias("other")
     )
     return rows.join(found.filter("size > 1"), prefix)
 
@@ -117,19 +130,18 @@ def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pairs with the smallest id of each region; all pairs within small regions and, in crowded
     ones, pairs with leaders that differ from order to order, at two depths; and the members of
     crowded regions."""
-    rows = classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-    rows = rows.select("doc_id", "tree", _prefix(DEPTHS[0]).alias("region"), _prefix(DEPTHS[1]).alias("deeper"))
-    rows = _regions(rows, "region").checkpoint()
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    doc = F.struct("doc_id", F.col("n_shingles").alias("n")).alias("doc")
+    rows = classes.select(doc, "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
+    rows = rows.select("doc", "tree", _prefix(DEPTHS[0]).alias("region"), _prefix(DEPTHS[1]).alias("deeper"))
+    rows = saved(_regions(rows, "region"))
     lists = rows.filter((F.col("size") > 2) & (F.col("size") <= SMALL_REGION))
-    lists = lists.groupBy("region").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
-    lists = lists.select("ids", F.posexplode("ids").alias("at", "a"))
-    small = lists.select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL_REGION)).alias("b"))
+    lists = lists.groupBy("region").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    lists = lists.select("docs", F.posexplode("docs").alias("at", "one"))
+    small = lists.select("one", F.explode(F.slice("docs", F.col("at") + 2, SMALL_REGION)).alias("two"))
     crowded = rows.filter(F.col("size") > SMALL_REGION)
-    deeper = _regions(crowded.select("doc_id", "tree", "deeper"), "deeper")
-    more = small.unionByName(crowded.select(*pair("doc_id", "other"))).unionByName(deeper.select(*pair("doc_id", "other")))
-    crowded = crowded.select("doc_id").distinct()
-    return rows.select(*pair("doc_id", "leader")).filter("a < b").distinct(), more.filter("a < b").distinct(), crowded
+    deeper = _regions(crowded.select("doc", "tree", "deeper"), "deeper")
+    more = _pairs(small, "one", "two").unionByName(_pairs(crowded, "doc", "other")).unionByName(_pairs(deeper, "doc", "other"))
+    return _pairs(rows, "doc", "leader").distinct(), more.distinct(), crowded.select("doc.doc_id").distinct()
 
 
 def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
@@ -166,7 +178,7 @@ def _strays(regions: DataFrame, known: DataFrame) -> DataFrame:
     main = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
     main = main.groupBy("region").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
     main = main.filter("components > 1").select("region", F.col("main.component").alias("main"))
-    placed = placed.join(main, "region").checkpoint()
+    placed = saved(placed.join(main, "region"))
     a, b = placed.filter("component != main").alias("a"), placed.alias("b")
     # At the first shingle that both hold, what is left of the shorter side bounds the overlap.
     possible = (100 + LEAST_PERCENT) * F.least("a.left", "b.left") >= LEAST_PERCENT * (F.col("a.n") + F.col("b.n"))
@@ -184,7 +196,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         pairs.join(one, "a")
         .join(other, "b")
-        .filter(100 * F.least(F.size("left"), F.size("right")) >= LEAST_PERCENT * F.greatest(F.size("left"), F.size("right")))
         .filter(100 * shared >= LEAST_PERCENT * (sizes - shared))
         .select("a", "b")
     )
@@ -195,7 +206,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id IS NOT NULL")
     signed = texts.mapInArrow(
         _signatures, "doc_id long, n_shingles long, print1 long, print2 long, signature array<int>"
-    ).dropDuplicates(["doc_id"]).checkpoint()
+    )
+    signed = saved(signed.dropDuplicates(["doc_id"]))
     equal = ["n_shingles", "print1", "print2"]
     heads = signed.filter("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("head"))
     member = signed.select("doc_id", *equal).join(heads, equal, "left").select(
@@ -203,14 +215,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     classes = signed.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
     leaders, more, crowded = _candidates(classes)
-    leaders, more = leaders.checkpoint(), more.checkpoint()
+    leaders, more = saved(leaders), saved(more)
     either = leaders.unionByName(more)
     needed = either.select(F.col("a").alias("doc_id")).union(either.select("b")).distinct()
     sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
-    sets = sets.dropDuplicates(["doc_id"]).checkpoint()
+    sets = saved(sets.dropDuplicates(["doc_id"]))
 
-    links = _confirmed(leaders, sets).checkpoint()
-    links = links.unionByName(_confirmed(_apart(more, connected_components(links)), sets)).checkpoint()
+    links = saved(_confirmed(leaders, sets))
+    links = saved(links.unionByName(_confirmed(_apart(more, connected_components(links)), sets)))
     rarest = _rarest(sets.join(crowded, "doc_id", "left_semi"))
     strays = _strays(rarest, connected_components(links))
     links = links.unionByName(_confirmed(strays.distinct(), sets))
