@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import word_hashes as wh
+from tripyard.llm.saved import saved
 from tripyard.sources.tables import table_path
 
 SPAN_BYTES = 200
@@ -247,7 +248,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.filter("doc_id IS NOT NULL")
     read = texts.mapInArrow(_anchors, "doc_id long, n_bytes long, digest binary, anchors array<long>")
-    read = read.dropDuplicates(["doc_id"]).checkpoint()
+    read = saved(read.dropDuplicates(["doc_id"]))
     long = read.filter(F.col("n_bytes") >= SPAN_BYTES)
     same = long.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     starting = long.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import word_hashes as wh
+from tripyard.llm.saved import saved
 from tripyard.sources.tables import table_path
 
 WINDOW_WORDS = 13
@@ -97,9 +98,31 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(paths.view(np.int64)),
                     pa.array(checks.view(np.int64)),
                     pa.array(starts[at] - words.first[rows[at]], pa.int32()),
-                    wh.lists(edges.view(np.int64), np.append(at, len(rows)), pa.int64()),
+                    pa.array(sizes, pa.int32()),
                 ],
-                ["doc_id", "anchor", "path", "check", "start", "edges"],
+                ["doc_id", "anchor", "path", "check", "start", "size"],
+            )
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The single windows of the listed paths."""
+    for batch in batches:
+        for part in wh.slices(batch, "text"):
+            words = wh.words_of(part.column("text"))
+            edges = wh.run_hashes(words.hashes, WINDOW_WORDS)
+            listed = part.column("starts")
+            rows = np.repeat(np.arange(part.num_rows), np.diff(listed.offsets.to_numpy()))
+            starts = listed.flatten().to_numpy(zero_copy_only=False)
+            sizes = part.column("sizes").flatten().to_numpy(zero_copy_only=False)
+            within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            rows, starts = np.repeat(rows, sizes), np.repeat(starts, sizes) + within
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id").take(pa.array(rows)),
+                    pa.array(starts, pa.int32()),
+                    pa.array(edges[words.first[rows] + starts].view(np.int64)),
+                ],
+                ["doc_id", "start", "edge"],
             )
 
 
@@ -130,23 +153,18 @@ def removed_windows(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     repeated = held.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     marks = held.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("repeated"))
     paths = texts.join(marks, "doc_id").mapInArrow(
-        _paths, "doc_id long, anchor long, path long, check long, start int, edges array<long>"
+        _paths, "doc_id long, anchor long, path long, check long, start int, size int"
     )
     source = paths.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start", "check")).alias("source"))
-    placed = paths.select("doc_id", "anchor", "path", "check", "start", F.size("edges").alias("size")).join(
-        source, ["anchor", "path"]
-    )
+    placed = paths.join(source, ["anchor", "path"])
     whole = placed.filter("source.doc_id < doc_id AND source.check = check").select("doc_id", "start", "size")
     branches = source.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    opened = (
-        paths.join(source.join(branches, "anchor"), ["anchor", "path"])
-        .filter("source.doc_id = doc_id")
-        .select("doc_id", "start", F.posexplode("edges").alias("at", "edge"))
-    )
+    branched = placed.filter("source.doc_id = doc_id").join(branches, "anchor").groupBy("doc_id")
+    branched = branched.agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    branched = branched.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.size").alias("sizes"))
+    opened = texts.join(branched, "doc_id").mapInArrow(_edges, "doc_id long, start int, edge long")
     earliest = opened.groupBy("edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    single = opened.join(earliest, "edge").filter("first < doc_id").select(
-        "doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("size")
-    )
+    single = opened.join(earliest, "edge").filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("size"))
     return whole.unionByName(single)
 
 
@@ -155,7 +173,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.filter("doc_id IS NOT NULL")
     read = texts.mapInArrow(_anchors, "doc_id long, n_words long, digest binary, anchors array<long>")
-    read = read.checkpoint()
+    read = saved(read)
     long = read.filter(F.col("n_words") >= WINDOW_WORDS)
     firsts = long.groupBy("digest").agg(F.min("doc_id").alias("first"))
     sizes = read.select("doc_id", "n_words", "digest").dropDuplicates(["doc_id"]).join(firsts, "digest", "left")
