@@ -88,13 +88,13 @@ def test_raw_to_messages_round_trip(spark, sf0001, scratch):
 
 def test_batch_loads_rerun_add_nothing(spark, sf0001, scratch):
     clean = f"{scratch}/clean"
-    first = loads.raw_batch_load(spark, f"{sf0001}/raw_trips.parquet", clean, f"{scratch}/dead").appended.count()
+    first = loads.raw_batch_load(spark, f"{sf0001}/raw_trips.parquet", clean, f"{scratch}/dead", "january").appended.count()
     assert first == raw_trips.dedup_trips(spark, sf0001).count()
-    assert loads.raw_batch_load(spark, f"{sf0001}/raw_trips.parquet", clean, f"{scratch}/dead").appended.count() == 0
+    assert loads.raw_batch_load(spark, f"{sf0001}/raw_trips.parquet", clean, f"{scratch}/dead", "january").appended.count() == 0
     msgs = messages.read_messages(spark, sf0001)
-    ingest = loads.message_batch_ingest(spark, msgs, clean, f"{scratch}/dead_m", f"{scratch}/archive")
+    ingest = loads.message_batch_ingest(spark, msgs, clean, f"{scratch}/dead_m", f"{scratch}/archive", "january")
     assert ingest.appended.count() == ingest.counts["deduplicated"]
-    again = loads.message_batch_ingest(spark, msgs, clean, f"{scratch}/dead_m", f"{scratch}/archive")
+    again = loads.message_batch_ingest(spark, msgs, clean, f"{scratch}/dead_m", f"{scratch}/archive", "january")
     assert again.appended.count() == 0
     assert spark.read.text(f"{scratch}/archive").count() == ingest.counts["deduplicated"]
     assert spark.read.json(f"{scratch}/dead_m").count() == ingest.counts["messages"] - ingest.counts["valid"]

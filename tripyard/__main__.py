@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import hashlib
 import json
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.plans import builds, loads
 from tripyard.streaming import ingest
@@ -35,6 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     message_load.add_argument("--dead-letters", required=True)
     message_load.add_argument("--archive", required=True)
 
+    for job in (raw_load, message_load):
+        job.add_argument("--load", help="name of the load's output subfolders; default: made from the source path")
+
     stream = jobs.add_parser("stream", help="the streaming ingest from a folder of message files")
     stream.add_argument("--messages", required=True)
     stream.add_argument("--clean", required=True)
@@ -69,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _load_name(args: argparse.Namespace, source: str) -> str:
+    return args.load or hashlib.sha256(source.encode()).hexdigest()[:16]
+
+
 def run(argv: list[str], spark: SparkSession) -> dict:
     """Run one job and return what it reports."""
     args = _parser().parse_args(argv)
@@ -76,13 +85,15 @@ def run(argv: list[str], spark: SparkSession) -> dict:
     if args.job == "publish":
         return loads.raw_to_messages(spark, args.raw, args.out, as_of).counts
     if args.job == "raw-load":
-        report = loads.raw_batch_load(spark, args.raw, args.clean, args.dead_letters, as_of)
+        report = loads.raw_batch_load(spark, args.raw, args.clean, args.dead_letters, _load_name(args, args.raw), as_of)
         return {**report.counts, "appended": report.appended.count()}
     if args.job == "message-load":
         msgs = spark.read.parquet(args.messages)
-        report = loads.message_batch_ingest(spark, msgs, args.clean, args.dead_letters, args.archive, as_of)
+        load = _load_name(args, args.messages)
+        report = loads.message_batch_ingest(spark, msgs, args.clean, args.dead_letters, args.archive, load, as_of)
         return {**report.counts, "appended": report.appended.count()}
     if args.job == "stream":
+        as_of = args.as_of or F.current_timestamp()  # the time of each micro-batch
         source = ingest.read_message_stream(spark, args.messages, args.files_per_trigger)
         writer = ingest.CleanBatchWriter(args.clean, args.archive, f"{args.state}/late", f"{args.state}/progress")
         dead = ingest.start_dead_letter_stream(

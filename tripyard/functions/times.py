@@ -30,8 +30,13 @@ def to_utc_datetime(value: dt.datetime | str | None) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
-def as_of_column(as_of: dt.datetime | str | None = None) -> Column:
-    """The clock as a timestamp literal, independent of the session time zone."""
+def as_of_column(as_of: dt.datetime | str | Column | None = None) -> Column:
+    """The clock as a timestamp literal, independent of the session time zone.
+
+    A column is taken as it is: ``current_timestamp()`` moves with every micro-batch.
+    """
+    if isinstance(as_of, Column):
+        return as_of.cast("timestamp")
     when = to_utc_datetime(as_of)
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     micros = (when - epoch) // dt.timedelta(microseconds=1)

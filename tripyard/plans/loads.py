@@ -32,6 +32,10 @@ class LoadReport:
     counts: dict = field(default_factory=dict)
 
 
+def _load_folder(root: str, load: str) -> str:
+    return f"{root.rstrip('/')}/load={load}"
+
+
 def _observed_ingest(flagged: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach the raw-load counters to ``flagged``; they fill in when it is first computed."""
     bad = canonical.bad_bound_columns(canonical.canonical_columns())
@@ -87,13 +91,15 @@ def raw_batch_load(
     raw_path: str,
     clean_path: str,
     dead_letter_path: str,
+    load: str,
     as_of: dt.datetime | str | None = None,
 ) -> LoadReport:
     """Load raw trip files into the clean table: canonicalize, validate, dead-letter rule
     failures, deduplicate within one-day windows and append.
 
-    Dead letters of this load replace ``dead_letter_path``; clean rows already stored under
-    the same trip id and day are not appended again, so a rerun adds nothing.
+    Dead letters go to a subfolder named after ``load``, so a rerun under the same name replaces
+    its own and no other's. Clean rows already stored under the same trip id and day are not
+    appended again, so a rerun adds nothing.
     """
     use_utc(spark)
     flagged, obs = _observed_ingest(conform_with_flag(balance_partitions(read_raw_files(spark, raw_path))))
@@ -102,7 +108,7 @@ def raw_batch_load(
     try:
         rules.rule_dead_letters(validated).write.mode("overwrite").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT
-        ).json(dead_letter_path)
+        ).json(_load_folder(dead_letter_path, load))
         valid = validated.where(F.col("is_valid"))
         # the days come from the persisted rows, so the dedup shuffle runs once
         appended = append_clean(spark, dedup.dedup_in_windows(valid), clean_path, touched_dates(valid))
@@ -117,14 +123,15 @@ def message_batch_ingest(
     clean_path: str,
     dead_letter_path: str,
     archive_path: str,
+    load: str,
     as_of: dt.datetime | str | None = None,
 ) -> LoadReport:
     """Ingest a bounded batch of broker messages: parse, validate, dead-letter, deduplicate
     per trip id and UTC day, append to the clean table and archive the events as JSON lines.
 
-    ``messages_df`` needs ``message_id`` and ``data``. Dead letters and archive files of this
-    load replace their folders, and stored clean rows are not appended twice, so a rerun
-    changes nothing. Nothing is late in a batch.
+    ``messages_df`` needs ``message_id`` and ``data``. Dead letters and archive files
+    go to subfolders named after ``load``, and stored clean rows are not appended twice, so a
+    rerun under the same name changes nothing and other loads keep their files. Nothing is late in a batch.
     """
     use_utc(spark)
     classified = messages.classify_messages(balance_partitions(messages_df), as_of).persist(StorageLevel.MEMORY_AND_DISK)
@@ -132,9 +139,9 @@ def message_batch_ingest(
     try:
         messages.dead_letters(classified, as_of).write.mode("overwrite").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT
-        ).json(dead_letter_path)
+        ).json(_load_folder(dead_letter_path, load))
         events.persist(StorageLevel.MEMORY_AND_DISK)
-        events.select(event_json().alias("value")).write.mode("overwrite").text(archive_path)
+        events.select(event_json().alias("value")).write.mode("overwrite").text(_load_folder(archive_path, load))
         appended = append_clean(spark, events, clean_path)
         counts = messages.message_counts(classified).first().asDict()
     finally:

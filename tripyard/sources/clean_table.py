@@ -79,16 +79,16 @@ def fresh_rows(
     spark: SparkSession, rows: DataFrame, path: str, dates: list[dt.date] | None = None
 ) -> DataFrame:
     """The rows of ``rows`` the table at ``path`` does not hold yet (by trip id and day), cast
-    to the table schema, checked for not-null columns and fixed in a reliable checkpoint.
+    to the table schema and checked for not-null columns.
 
     ``dates`` are the days ``rows`` touch (any superset will do); when absent they are
-    computed from ``rows``, which is then read twice. The checkpoint keeps the set stable:
-    re-evaluating the anti-join after an append would find the rows stored.
+    computed from ``rows``, which is then read twice. Callers store the result before they
+    append it: evaluated again after the append, it would be empty.
     """
     checked = _checked(rows)
     if dates is None:
         dates = touched_dates(checked)
-    return new_rows_only(spark, checked, path, dates).checkpoint(eager=True)
+    return new_rows_only(spark, checked, path, dates)
 
 
 def write_clean(rows: DataFrame, path: str) -> None:
@@ -107,6 +107,6 @@ def append_clean(
     id and day. Returns the appended rows, read from a reliable checkpoint in the session's
     checkpoint folder.
     """
-    fresh = fresh_rows(spark, rows, path, dates)
+    fresh = fresh_rows(spark, rows, path, dates).checkpoint()
     write_clean(fresh, path)
     return fresh

@@ -4,9 +4,12 @@ clean trips with their archive lines per micro-batch, both restartable from chec
 The dead-letter query is a stateless stream into a JSON file sink, exactly once through the
 sink's own log. The clean-trip query hands each micro-batch of valid events to
 ``CleanBatchWriter``, which applies the lateness rule exactly (see ``lateness``), keeps the
-first arrival of each trip and day, skips trips the clean table already holds (so a retried
-batch adds nothing), archives the batch and appends it. The greatest pickup seen so far is
-carried from batch to batch in a small progress table keyed by batch id.
+first arrival of each trip and day and skips trips the clean table already holds. The new rows
+are written once, as the batch's record; archive, append and counts all come from it, so a batch
+that is retried after a failure at any point ends with the same files, rows and counts. The
+greatest pickup seen so far is carried from batch to batch in a small progress table. All files
+are kept under the streaming query's id, which belongs to its checkpoint: with a new checkpoint,
+batch ids start again without touching the files of the old one.
 """
 
 from __future__ import annotations
@@ -14,17 +17,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.event_json import event_json
 from tripyard.operators import messages
-from tripyard.schemas import CLEAN_COLUMNS
-from tripyard.sources.clean_table import fresh_rows, touched_dates, write_clean
+from tripyard.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from tripyard.sources.clean_table import fresh_rows, new_rows_only, touched_dates, write_clean
 from tripyard.sources.dead_letters import JSON_TIMESTAMP_FORMAT
-from tripyard.sources.tables import path_exists
+from tripyard.sources.tables import path_exists, remove_written
 from tripyard.streaming.lateness import (
     DEFAULT_LATENESS_SECONDS,
     DEFAULT_WINDOW_SECONDS,
@@ -76,7 +79,7 @@ def as_message_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_dead_letter_stream(
-    stream: DataFrame, path: str, checkpoint: str, as_of: dt.datetime | str, available_now: bool = True
+    stream: DataFrame, path: str, checkpoint: str, as_of: dt.datetime | str | Column, available_now: bool = True
 ) -> StreamingQuery:
     """Write every parse and rule failure as JSON records, once each across restarts."""
     classified = messages.classify_messages(stream, as_of)
@@ -110,41 +113,62 @@ class CleanBatchWriter:
         self.progress_root = progress_root
         self.window_seconds = window_seconds
         self.lateness_seconds = lateness_seconds
-        # (batch id, greatest pickup after it) of the last batch this process finished
-        self._last: tuple[int, dt.datetime | None] | None = None
-
-    def _seen_before(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
-        if self._last is not None and self._last[0] == batch_id - 1:
-            return self._last[1]
-        if not path_exists(spark, self.progress_root):
+        # query, batch id and greatest pickup after it, of the last batch this process finished
+        self._last: tuple[str, int, dt.datetime | None] | None = None
+        # query, batch id and folder of the last record this process wrote
+        self._own_record: tuple[str, int, str] | None = None
+
+    def _seen_before(self, spark: SparkSession, query: str, batch_id: int) -> dt.datetime | None:
+        if self._last is not None and self._last[:2] == (query, batch_id - 1):
+            return self._last[2]
+        counts = f"{self.progress_root}/counts/{query}"
+        if not path_exists(spark, counts):
             return None
         row = (
             spark.read.schema(PROGRESS_SCHEMA)
-            .parquet(f"{self.progress_root}/batch_*")
+            .parquet(f"{counts}/batch_*")
             .where(F.col("batch_id") < batch_id)
             .agg(F.max("seen_max"))
             .first()
         )
         return row[0] if row else None
 
+    def _record(
+        self, spark: SparkSession, on_time: DataFrame, query: str, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The batch's new rows, and those of them that are still to be appended."""
+        path = f"{self.progress_root}/rows/{query}/batch_{batch_id:012d}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            record = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+            return record, new_rows_only(spark, record, self.clean_path, touched_dates(record))
+        firsts = first_arrivals(on_time, CLEAN_COLUMNS, self.window_seconds)
+        fresh_rows(spark, firsts, self.clean_path, touched_dates(on_time)).write.mode("overwrite").parquet(path)
+        self._own_record = (query, batch_id, path)
+        record = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+        return record, record
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = self._seen_before(spark, batch_id)
+        query = f"query={spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'none'}"
+        if self._own_record and self._own_record[0] == query and self._own_record[1] < batch_id:
+            remove_written(spark, self._own_record[2])  # Spark has committed the batches before this one
+            self._own_record = None
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            judged = with_lateness(rows, seen, self.window_seconds, self.lateness_seconds).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
+            self._ingest(spark, rows, query, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _ingest(self, spark: SparkSession, rows: DataFrame, query: str, batch_id: int) -> None:
+        seen = self._seen_before(spark, query, batch_id)
+        judged = with_lateness(rows, seen, self.window_seconds, self.lateness_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             late = judged.where("late").select("message_id", "trip_id", "pickup_datetime", "publish_time")
-            late.write.mode("overwrite").parquet(f"{self.late_root}/batch_id={batch_id}")
-            firsts = first_arrivals(judged.where(~F.col("late")), CLEAN_COLUMNS, self.window_seconds)
-            fresh = fresh_rows(spark, firsts, self.clean_path, touched_dates(judged.where(~F.col("late"))))
-            archive = f"{self.archive_root}/batch_id={batch_id}"
-            if not path_exists(spark, f"{archive}/_SUCCESS"):
-                # written before the append; a retried batch whose trips were already appended
-                # finds it complete and keeps it
-                fresh.select(event_json().alias("value")).write.mode("overwrite").text(archive)
-            write_clean(fresh, self.clean_path)
+            late.write.mode("overwrite").parquet(f"{self.late_root}/{query}/batch_id={batch_id}")
+            record, missing = self._record(spark, judged.where(~F.col("late")), query, batch_id)
+            archive = f"{self.archive_root}/{query}/batch_id={batch_id}"
+            record.select(event_json().alias("value")).write.mode("overwrite").text(archive)
+            write_clean(missing, self.clean_path)
             stats = judged.agg(
                 F.count(F.lit(1)).alias("valid_rows"),
                 F.count_if("late").alias("late_rows"),
@@ -152,20 +176,19 @@ class CleanBatchWriter:
             ).first()
             seen_max = max([t for t in (seen, stats["batch_max"]) if t is not None], default=None)
             progress = spark.createDataFrame(
-                [(batch_id, stats["valid_rows"], stats["late_rows"], fresh.count(), seen_max)], PROGRESS_SCHEMA
+                [(batch_id, stats["valid_rows"], stats["late_rows"], record.count(), seen_max)], PROGRESS_SCHEMA
             )
-            progress.coalesce(1).write.mode("overwrite").parquet(f"{self.progress_root}/batch_{batch_id:012d}")
-            self._last = (batch_id, seen_max)
-            judged.unpersist()
+            progress.coalesce(1).write.mode("overwrite").parquet(f"{self.progress_root}/counts/{query}/batch_{batch_id:012d}")
+            self._last = (query, batch_id, seen_max)
         finally:
-            rows.unpersist()
+            judged.unpersist()
 
 
 def start_clean_stream(
     stream: DataFrame,
     writer: CleanBatchWriter,
     checkpoint: str,
-    as_of: dt.datetime | str,
+    as_of: dt.datetime | str | Column,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Valid events of the message stream into ``writer``, one call per micro-batch."""
@@ -188,4 +211,4 @@ def read_archive_lines(spark: SparkSession, archive_root: str) -> DataFrame:
 
 def read_progress(spark: SparkSession, progress_root: str) -> DataFrame:
     """Per micro-batch: valid, late and emitted rows and the greatest pickup seen after it."""
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{progress_root}/batch_*")
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{progress_root}/counts/query=*/batch_*")
