@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import duckdb_rows, spark_rows
-from tripyard.plans import history, raw_trips
+from tripyard.plans import history, raw_trips, reports
 
 CASES = {
     "raw_conformance": (raw_trips.raw_conformance, raw_trips.RAW_CONFORMANCE_SQL),
@@ -27,6 +27,8 @@ CASES = {
     "zone_stats_endpoint": (history.zone_stats_endpoint, history.ZONE_STATS_ENDPOINT_SQL),
     "daily_stats_endpoint": (history.daily_stats_endpoint, history.DAILY_STATS_ENDPOINT_SQL),
     "hourly_patterns_endpoint": (history.hourly_patterns_endpoint, history.HOURLY_PATTERNS_ENDPOINT_SQL),
+    "zone_flows": (reports.zone_flows, reports.ZONE_FLOWS_SQL),
+    "zone_period_report": (reports.zone_period_report, reports.ZONE_PERIOD_REPORT_SQL),
 }
 
 

@@ -117,7 +117,8 @@ def test_quality_empty_failing_and_warning_days(spark):
     assert anomalies[DAY - dt.timedelta(days=1)]["avg_fare"] == 0.0
     empty_mart = spark.createDataFrame([], "stat_date date")
     counts = quality.row_counts(days, _clean(spark, rows), empty_mart, empty_mart)
-    report = {r["stat_date"]: r["report"] for r in quality.report_text(quality.gate(metrics), counts).collect()}
+    assert {r["stat_date"]: r["clean_trips_count"] for r in counts.collect()}[DAY] == 1
+    report = {r["stat_date"]: r["report"] for r in quality.report(metrics, empty_mart, empty_mart).collect()}
     lines = [line.strip() for line in report[DAY].splitlines() if line.strip()]
     assert lines[0] == "Data Quality Report for 2023-12-10"
     assert set(lines[1]) == {"="}

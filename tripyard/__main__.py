@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     quality.add_argument("--zone-mart", required=True)
     quality.add_argument("--hourly-mart", required=True)
     quality.add_argument("--run-date", required=True)
+    quality.add_argument("--end-date", help="check every day from --run-date to this one")
     quality.add_argument("--reports", required=True)
 
     zones = jobs.add_parser("zones", help="replace the zone dimension from the delivered lookup")
@@ -112,9 +113,13 @@ def run(argv: list[str], spark: SparkSession) -> dict:
         result = builds.mart_backfill(spark, args.clean, args.zone_mart, args.hourly_mart, args.start, args.end, as_of)
         return {"zone_dates": [str(d) for d in result.zone_dates], "hourly_dates": [str(d) for d in result.hourly_dates]}
     if args.job == "quality":
-        row = builds.daily_quality_job(
-            spark, args.clean, args.zone_mart, args.hourly_mart, args.run_date, args.reports
-        ).first()
+        end = args.end_date or args.run_date
+        days = builds.quality_range_job(
+            spark, args.clean, args.zone_mart, args.hourly_mart, args.run_date, end, args.reports
+        )
+        if args.end_date:
+            return {"statuses": {str(r["stat_date"]): r["status"] for r in days.orderBy("stat_date").collect()}}
+        row = days.first()
         return {"status": row["status"], "failures": row["failures"], "warnings": row["warnings"]}
     dim = builds.zone_dimension_load(spark, args.lookup, args.dimension, args.format)
     return {"zones": dim.count()}

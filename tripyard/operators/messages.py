@@ -207,6 +207,25 @@ def parsed_events(parsed: DataFrame, carry: list[str] | None = None) -> DataFram
     return parsed.where(F.col("parse_error").isNull()).select("message_id", *(carry or []), *CLEAN_COLUMNS)
 
 
+def attribute_mismatches(parsed: DataFrame) -> DataFrame:
+    """Parsed messages whose ``trip_id`` or ``pickup_date`` attribute is not the body's, text compared
+    exactly. ``parsed`` carries ``attributes``. An absent attribute is no mismatch."""
+    rows = parsed_events(parsed, carry=["attributes"]).select(
+        "message_id",
+        F.col("attributes.trip_id").alias("attr_trip_id"),
+        "trip_id",
+        F.col("attributes.pickup_date").alias("attr_pickup_date"),
+        "pickup_date",
+    )
+    found = F.array_compact(
+        F.array(
+            F.when(F.col("attr_trip_id") != F.col("trip_id"), F.lit("trip_id")),
+            F.when(F.col("attr_pickup_date") != F.col("pickup_date").cast("string"), F.lit("pickup_date")),
+        )
+    )
+    return rows.select("*", found.alias("mismatches")).where(F.size("mismatches") > 0)
+
+
 def parse_dead_letters(parsed: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """One dead letter per message that fails to parse: class, cause, excerpt and the clock."""
     return parsed.where(F.col("parse_error").isNotNull()).select(

@@ -71,33 +71,23 @@ def _per_day(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.groupBy(F.col(column).alias("stat_date")).agg(F.count(F.lit(1)).alias(name))
 
 
-_COUNT_COLUMNS = ("clean_trips_count", "zone_stats_count", "hourly_patterns_count")
-
-
-def _zero_filled(joined: DataFrame) -> DataFrame:
+def _with_mart_counts(per_day: DataFrame, zone_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
+    joined = per_day.join(_per_day(zone_mart, "stat_date", "zone_rows"), "stat_date", "left").join(
+        _per_day(hourly_mart, "stat_date", "hourly_rows"), "stat_date", "left"
+    )
     return joined.select(
-        "stat_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in _COUNT_COLUMNS]
+        *per_day.columns,
+        F.coalesce("zone_rows", F.lit(0)).cast("long").alias("zone_stats_count"),
+        F.coalesce("hourly_rows", F.lit(0)).cast("long").alias("hourly_patterns_count"),
     )
 
 
 def row_counts(days: DataFrame, clean: DataFrame, zone_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
     """Per day: rows in the clean table and in both marts, 0 when a table has none."""
-    joined = (
-        days.join(_per_day(clean, "pickup_date", "clean_trips_count"), "stat_date", "left")
-        .join(_per_day(zone_mart, "stat_date", "zone_stats_count"), "stat_date", "left")
-        .join(_per_day(hourly_mart, "stat_date", "hourly_patterns_count"), "stat_date", "left")
-    )
-    return _zero_filled(joined)
-
-
-def mart_counts(metrics: DataFrame, zone_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
-    """Row counts per day of ``metrics``, reusing its clean-table count instead of a second scan."""
-    joined = (
-        metrics.select("stat_date", F.col("total_rows").alias("clean_trips_count"))
-        .join(_per_day(zone_mart, "stat_date", "zone_stats_count"), "stat_date", "left")
-        .join(_per_day(hourly_mart, "stat_date", "hourly_patterns_count"), "stat_date", "left")
+    counted = days.join(_per_day(clean, "pickup_date", "n"), "stat_date", "left").select(
+        "stat_date", F.coalesce("n", F.lit(0)).cast("long").alias("clean_trips_count")
     )
-    return _zero_filled(joined)
+    return _with_mart_counts(counted, zone_mart, hourly_mart)
 
 
 def null_rates(metrics: DataFrame) -> DataFrame:
@@ -148,16 +138,17 @@ def _rate(c: str) -> Column:
     return F.coalesce(F.concat(fixed_decimals(F.col(c), 2), F.lit("%")), F.lit("n/a"))
 
 
-def report_text(gated: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per day: ``stat_date``, ``status`` and the plain-text ``report``."""
-    joined = gated.join(counts, "stat_date")
+def report(metrics: DataFrame, zone_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
+    """Per day of ``metrics``: the gate's verdict and the plain-text ``report``, with the row counts of
+    both marts. The clean table is read once, for ``metrics``."""
+    gated = _with_mart_counts(gate(metrics), zone_mart, hourly_mart)
     title = F.concat(F.lit("Data Quality Report for "), F.date_format("stat_date", "yyyy-MM-dd"))
     lines = [
         title,
         F.repeat(F.lit("="), F.length(title)),
         F.lit(""),
         F.lit("Row Counts:"),
-        F.concat(F.lit("- clean_trips: "), grouped_count(F.col("clean_trips_count"))),
+        F.concat(F.lit("- clean_trips: "), grouped_count(F.col("total_rows"))),
         F.concat(F.lit("- zone_stats: "), grouped_count(F.col("zone_stats_count"))),
         F.concat(F.lit("- hourly_patterns: "), grouped_count(F.col("hourly_patterns_count"))),
         F.lit(""),
@@ -184,4 +175,4 @@ def report_text(gated: DataFrame, counts: DataFrame) -> DataFrame:
             F.when(F.col("status") == "fail", F.lit("FAILED")).otherwise(F.lit("PASSED")),
         ),
     ]
-    return joined.select("stat_date", "status", F.concat_ws("\n", *lines).alias("report"))
+    return gated.select("stat_date", "status", "failures", "warnings", F.concat_ws("\n", *lines).alias("report"))

@@ -17,7 +17,7 @@ from tripyard.functions.times import to_date_value, use_utc
 from tripyard.operators import marts, quality
 from tripyard.schemas import HOURLY_MART_KEY, HOURLY_MART_SCHEMA, ZONE_MART_KEY, ZONE_MART_SCHEMA
 from tripyard.sources.clean_table import read_clean_range
-from tripyard.sources.marts import read_mart, upsert_mart
+from tripyard.sources.marts import read_mart_range, upsert_mart
 from tripyard.sources.zones import read_zone_lookup, replace_zone_dimension
 
 
@@ -47,18 +47,24 @@ def rebuild_marts(
     as_of: dt.datetime | str | None = None,
     marts_to_build: tuple[str, ...] = ("zone", "hourly"),
 ) -> BuildResult:
-    """Aggregate ``start`` to ``end`` from the clean table and upsert both marts in one job
-    each. Days without clean rows produce no source rows and so change nothing."""
+    """Aggregate ``start`` to ``end`` from the clean table in one scan and upsert the marts. Days
+    without clean rows produce no source rows and so change nothing.
+
+    Only the hourly sums are cached: at most one row per day, hour, weekday and zone, twice.
+    """
     use_utc(spark)
     zone_dates: list = []
     hourly_dates: list = []
-    clean = read_clean_range(spark, clean_path, start, end)
-    if "zone" in marts_to_build:
-        source = marts.daily_zone_stats(clean, as_of=as_of)
-        zone_dates = upsert_mart(spark, source, zone_mart_path, ZONE_MART_KEY, ZONE_MART_SCHEMA)
-    if "hourly" in marts_to_build:
-        source = marts.hourly_patterns(clean, as_of=as_of)
-        hourly_dates = upsert_mart(spark, source, hourly_mart_path, HOURLY_MART_KEY, HOURLY_MART_SCHEMA)
+    sums = marts.hourly_sums(read_clean_range(spark, clean_path, start, end)).persist()
+    try:
+        if "zone" in marts_to_build:
+            source = marts.zone_stats_of(sums, as_of)
+            zone_dates = upsert_mart(spark, source, zone_mart_path, ZONE_MART_KEY, ZONE_MART_SCHEMA)
+        if "hourly" in marts_to_build:
+            source = marts.hourly_patterns_of(sums, as_of)
+            hourly_dates = upsert_mart(spark, source, hourly_mart_path, HOURLY_MART_KEY, HOURLY_MART_SCHEMA)
+    finally:
+        sums.unpersist()
     return BuildResult(True, zone_dates, hourly_dates)
 
 
@@ -97,45 +103,57 @@ def mart_backfill(
     return rebuild_marts(spark, clean_path, zone_mart_path, hourly_mart_path, lo, hi, as_of, marts_to_build)
 
 
-def daily_quality_job(
+def quality_range_job(
     spark: SparkSession,
     clean_path: str,
     zone_mart_path: str,
     hourly_mart_path: str,
-    run_date: dt.date | str,
+    start: dt.date | str,
+    end: dt.date | str,
     report_path: str,
     raise_on_fail: bool = True,
 ) -> DataFrame:
-    """Check one day, store its gate result and report under ``report_path`` (that day's
-    partition is replaced) and raise ``QualityCheckFailed`` when the day fails.
+    """Check every day from ``start`` to ``end``, store each day's verdict and report under
+    ``report_path`` (those days' partitions are replaced) and then raise ``QualityCheckFailed``
+    naming the days that fail.
 
-    Only the run date's partitions of the three tables are read.
+    Only the range's partitions of the three tables are read. Start after end gives no rows.
     """
     use_utc(spark)
-    day = to_date_value(run_date)
-    clean = read_clean_range(spark, clean_path, day, day)
-    zone = read_mart(spark, zone_mart_path, ZONE_MART_SCHEMA).where(F.col("stat_date") == F.lit(day))
-    hourly = read_mart(spark, hourly_mart_path, HOURLY_MART_SCHEMA).where(F.col("stat_date") == F.lit(day))
-    days = date_series(spark, day, day)
-    metrics = quality.day_metrics(days, clean)
-    gated = quality.gate(metrics)
-    report = quality.report_text(gated, quality.mart_counts(metrics, zone, hourly))
-    result = gated.select("stat_date", "failures", "warnings").join(report, "stat_date").select(
-        "stat_date", "status", "failures", "warnings", "report"
-    )
-    result.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    lo, hi = to_date_value(start), to_date_value(end)
+    clean = read_clean_range(spark, clean_path, lo, hi)
+    zone = read_mart_range(spark, zone_mart_path, ZONE_MART_SCHEMA, lo, hi)
+    hourly = read_mart_range(spark, hourly_mart_path, HOURLY_MART_SCHEMA, lo, hi)
+    result = quality.report(quality.day_metrics(date_series(spark, lo, hi), clean), zone, hourly)
+    if lo > hi:
+        return result
+    result.repartition("stat_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "stat_date"
     ).parquet(report_path)
-    stored = (
-        spark.read.parquet(report_path)
-        .where(F.col("stat_date") == F.lit(day))
-        .select("stat_date", "status", "failures", "warnings", "report")
-    )
-    if raise_on_fail and stored.where(F.col("status") == "fail").limit(1).count():
-        raise QualityCheckFailed(f"data quality checks failed for {day.isoformat()}")
+    stored = spark.read.parquet(report_path).where(F.col("stat_date").between(F.lit(lo), F.lit(hi)))
+    stored = stored.select(*result.columns)
+    if raise_on_fail:
+        failed = stored.where(F.col("status") == "fail").select("stat_date").orderBy("stat_date").collect()
+        if failed:
+            raise QualityCheckFailed("data quality checks failed for " + ", ".join(str(r[0]) for r in failed))
     return stored
 
 
+def daily_quality_job(
+    spark: SparkSession,
+    clean_path: str,
+    zone_mart_path: str,
+    hourly_mart_path: str,
+    run_date: dt.date | str,
+    report_path: str,
+    raise_on_fail: bool = True,
+) -> DataFrame:
+    """The quality job for one day."""
+    return quality_range_job(
+        spark, clean_path, zone_mart_path, hourly_mart_path, run_date, run_date, report_path, raise_on_fail
+    )
+
+
 def zone_dimension_load(spark: SparkSession, lookup_path: str, dimension_path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the zone dimension with the delivered lookup read under the declared schema."""
     replace_zone_dimension(read_zone_lookup(spark, lookup_path, fmt), dimension_path)

@@ -105,15 +105,12 @@ def date_scoped_scan(spark: SparkSession, data_dir: str, start=DEFAULT_SCAN_RANG
 
 
 def borough_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone mart rolled up to boroughs per day through the zone lookup.
-
-    The lookup is keyed by zone id, whose domain is 1 to 265, so it is broadcast.
-    """
+    """Zone mart rolled up to boroughs per day through the zone lookup."""
     lookup = read_zone_lookup(spark, table_path(data_dir, "taxi_zones")).select(
         "zone_id",
         F.lower(F.regexp_replace("borough", r"^\s+|\s+$", "")).alias("borough"),
     )
-    joined = zone_mart(spark, data_dir).join(F.broadcast(lookup), "zone_id", "left")
+    joined = zone_mart(spark, data_dir).join(lookup, "zone_id", "left")
     return joined.groupBy("stat_date", "borough").agg(
         F.count(F.lit(1)).alias("zones"),
         F.sum("trip_count").cast("long").alias("total_trips"),
@@ -198,8 +195,7 @@ def quality_report(spark: SparkSession, data_dir: str, start=None, end=None) ->
     lo, hi, clean, days = _quality_inputs(spark, data_dir, start, end)
     zm = zone_mart(spark, data_dir).where(F.col("stat_date").between(F.lit(lo), F.lit(hi)))
     hm = hourly_mart(spark, data_dir).where(F.col("stat_date").between(F.lit(lo), F.lit(hi)))
-    metrics = quality.day_metrics(days, clean)
-    return quality.report_text(quality.gate(metrics), quality.mart_counts(metrics, zm, hm))
+    return quality.report(quality.day_metrics(days, clean), zm, hm).select("stat_date", "status", "report")
 
 
 # Expected-result SQL of the queries above whose results plain SQL can state, over the delivered

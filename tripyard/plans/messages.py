@@ -29,6 +29,13 @@ def parse_dead_letters(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     return messages.parse_dead_letters(parsed, as_of)
 
 
+def message_attribute_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of both publishers whose attributes disagree with the body."""
+    partner = spark.read.parquet(table_path(data_dir, "partner_messages"))
+    both = read_messages(spark, data_dir).unionByName(partner)
+    return messages.attribute_mismatches(messages.parse_bodies(both, carry=["attributes"]))
+
+
 def iso_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup-time text of each JSON object body and its UTC instant."""
     return messages.iso_time_texts(read_messages(spark, data_dir))

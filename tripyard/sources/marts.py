@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.functions.times import to_date_value
 from tripyard.operators.upsert import merge_rows
 from tripyard.sources.clean_table import touched_dates
 from tripyard.sources.tables import path_exists
@@ -19,6 +20,16 @@ def read_mart(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_mart_range(
+    spark: SparkSession, path: str, schema: T.StructType, start: dt.date | str | None, end: dt.date | str | None
+) -> DataFrame:
+    """Read a mart for ``start`` to ``end`` only; a read without both is refused."""
+    if start is None or end is None:
+        raise ValueError("a mart read needs a start and an end date")
+    days = F.col("stat_date").between(F.lit(to_date_value(start)), F.lit(to_date_value(end)))
+    return read_mart(spark, path, schema).where(days)
+
+
 def upsert_mart(
     spark: SparkSession, source: DataFrame, path: str, key: list[str], schema: T.StructType
 ) -> list[dt.date]:
