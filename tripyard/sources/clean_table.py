@@ -11,9 +11,6 @@ from tripyard.functions.times import to_date_value
 from tripyard.schemas import CLEAN_COLUMNS, CLEAN_REQUIRED, CLEAN_SCHEMA
 from tripyard.sources.tables import path_exists
 
-# Tasks per written day: spreads a hot day over several writers.
-WRITE_SPREAD = 8
-
 
 def read_clean_range(
     spark: SparkSession, path: str, start: dt.date | str | None = None, end: dt.date | str | None = None
@@ -46,11 +43,14 @@ def _checked(rows: DataFrame) -> DataFrame:
     )
 
 
-def layout_for_write(rows: DataFrame, spread: int = WRITE_SPREAD) -> DataFrame:
-    """Group rows by day for few files per partition, spread a hot day over ``spread`` tasks, and
-    sort within files by day and both zones so Parquet min/max statistics cluster on zones."""
-    salt = F.pmod(F.xxhash64("trip_id"), F.lit(spread))
-    return rows.repartition("pickup_date", salt).sortWithinPartitions(
+def layout_for_write(rows: DataFrame) -> DataFrame:
+    """Group rows by day for few files per partition, and sort within files by day and both zones so
+    Parquet min/max statistics cluster on zones.
+
+    A rebalance lets Spark size the writers from the shuffled bytes: a large day is split into as
+    many as it needs (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each), small days share one.
+    """
+    return rows.hint("rebalance", "pickup_date").sortWithinPartitions(
         "pickup_date", "pickup_location_id", "dropoff_location_id"
     )
 
