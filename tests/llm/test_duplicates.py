@@ -55,6 +55,24 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_passage_are_linked_among_many_texts_that_embed_it(spark):
+    draw = random.Random(5)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    rows, pairs = [], []
+    for _ in range(4):
+        passage = words(44)
+        for _ in range(1500):
+            own = words(draw.randint(16, 40))
+            at = draw.randint(0, len(own))
+            rows.append((len(rows), " ".join(own[:at] + passage + own[at:]), None))
+        pairs.append((passage, passage[:20] + words(1) + passage[21:]))
+    for pair in pairs:
+        rows += [(len(rows) + k, " ".join(text), None) for k, text in enumerate(pair)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).filter("NOT kept").select("doc_id", "component_id")
+    first = len(rows) - 2 * len(pairs)
+    assert {tuple(r) for r in found.collect()} == {(first + k + 1, first + k) for k in range(0, 2 * len(pairs), 2)}
+
+
 def test_exact_duplicates_keep_the_largest_id(spark):
     rows = documents() + [(10_000 + k, "the same text", None) for k in range(500)]
     groups = {}

@@ -217,7 +217,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaders, more, crowded = _candidates(classes)
     leaders, more = saved(leaders), saved(more)
     either = leaders.unionByName(more)
-    needed = either.select(F.col("a").alias("doc_id")).union(either.select("b")).distinct()
+    # Members of crowded regions are searched by rare shingles even if no pair has them.
+    needed = either.select(F.col("a").alias("doc_id")).union(either.select("b")).union(crowded).distinct()
     sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
     sets = saved(sets.dropDuplicates(["doc_id"]))
 
