@@ -33,8 +33,11 @@ def unlike_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark items."""
-    return decontamination.remove_items(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    """Cut passages of the benchmark items out; drop documents that mostly consist of them."""
+    rest = decontamination.remove_items(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    if "n_chars" not in docs.columns:
+        return rest
+    return rest.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType))
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,8 +6,12 @@ from tripyard.llm.decontamination import WINDOW_WORDS, find_items, remove_items
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def lowered(text):
+    return "".join(c.lower() if c.isascii() else c for c in text or "")
+
+
 def split(text):
-    return WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
+    return WORD.findall(lowered(text))
 
 
 def expected(docs, items):
@@ -26,6 +30,23 @@ def expected(docs, items):
     return out
 
 
+def without_spans(text, hits, most_words, most_share):
+    """Plain restatement: the text that stays, or False for a document that is dropped."""
+    words = list(WORD.finditer(lowered(text)))
+    spans = []
+    for k in hits:
+        if spans and spans[-1][1] == k:
+            spans[-1][1] = k + 1
+        else:
+            spans.append([k, k + 1])
+    spans = [(a, b) for a, b in spans if b - a > (most_words or 0)]
+    if most_share is not None and sum(b - a for a, b in spans) > most_share * len(words):
+        return False
+    for a, b in reversed(spans if most_words is not None else []):
+        text = text[: words[a].start()] + (text[words[b].start() :] if b < len(words) else "")
+    return text
+
+
 def test_hits_equal_a_search_for_every_window(spark):
     draw = random.Random(3)
     vocabulary = [f"w{k}" for k in range(25)] + ["Éa", "über", "B2"]
@@ -41,7 +62,20 @@ def test_hits_equal_a_search_for_every_window(spark):
     found = {r.doc_id: (r.n_words, r.hits, r["items"]) for r in find_items(frame, table).collect()}
     truth = expected(docs, items)
     assert found == truth
-    clean = {r.doc_id for r in remove_items(frame, table).collect()}
+    clean = {r.doc_id for r in remove_items(frame, table, most_words=None, most_share=0.0).collect()}
     assert clean == {i for i, (_, hits, _) in truth.items() if not hits}
+    for limits in [(2, 0.5), (0, None), (None, 0.3), (9, 0.9)]:
+        rest = {i: without_spans(text, truth[i][1], *limits) for i, text in docs}
+        found = remove_items(frame, table, *limits).collect()
+        assert {r.doc_id: r.text for r in found} == {i: text for i, text in rest.items() if text is not False}
     assert find_items(frame, table.limit(0)).filter("size(hits) > 0").count() == 0
     assert find_items(frame.limit(0), table).count() == 0
+
+
+def test_a_long_document_loses_only_the_passage(spark):
+    own = [f"own{k}" for k in range(500)]
+    question = [f"q{k}" for k in range(12)]
+    docs = [(1, " ".join(own[:250] + question + own[250:]), "a"), (None, "Well: " + " ".join(question), "b"), (3, "They said yes.", "c")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    items = spark.createDataFrame([("long", " ".join(question)), ("answer", "Yes")], "item_id string, text string")
+    assert {tuple(r) for r in remove_items(frame, items).collect()} == {(1, " ".join(own), "a"), docs[2]}

@@ -28,7 +28,10 @@ from tripyard.sources.tables import table_path
 WINDOW_WORDS = 10
 #: Characters of item text in one automaton.
 BLOCK_CHARS = 4_000_000
-_RESULT = "doc_id long, text string, n_words long, hits array<int>, items array<string>"
+#: Hits in a row of so many words stay: a bare answer such as a name stands in texts of any kind.
+MOST_WORDS = 2
+#: Largest share of a document's words that may be cut out; beyond it the document is dropped.
+MOST_SHARE = 0.5
 
 
 class ItemAutomaton:
@@ -161,11 +164,11 @@ def _matcher(texts: list[tuple[str | None, str]]) -> Callable[[Iterator[pa.Recor
     return scan
 
 
-def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document with its number of words, the words hit and the ids of the items found."""
+def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the number of words, the words hit and the items found to rows of ``doc_id, text``."""
     found = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        F.col(text_col).alias("text"),
+        "doc_id",
+        "text",
         F.lit(None).cast("long").alias("n_words"),
         F.array().cast("array<int>").alias("hits"),
         F.array().cast("array<string>").alias("items"),
@@ -175,19 +178,59 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     blocks = chars // BLOCK_CHARS + 1
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block)
-        found = found.mapInArrow(_matcher([tuple(r) for r in part.collect()]), _RESULT)
+        found = found.mapInArrow(_matcher([tuple(r) for r in part.collect()]), found.schema)
     return found
 
 
-def remove_items(docs: DataFrame, items: DataFrame, most_words: int = 0, most_share: float = 0.0) -> DataFrame:
-    """The documents whose words hit are neither over ``most_words`` nor over a share of the text.
+def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document with its number of words, the words hit and the ids of the items found."""
+    return _search(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), items)
+
+
+def _cutter(most_words: int | None, most_share: float | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over searched documents that cuts long hits out and leaves out covered documents."""
 
-    All columns are kept. Documents without an id stay, as they can't be matched.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in wh.slices(batch, "text"):
+                texts, kept = part.column("text"), np.ones(part.num_rows, bool)
+                hit = np.flatnonzero(np.diff(part.column("hits").offsets.to_numpy()))
+                if len(hit):
+                    words = wh.words_of(texts, wh.ALPHANUMERIC, lower=True)
+                    data, offsets = wh.text_bytes(texts)
+                    texts = texts.to_pylist()
+                for row in hit:
+                    hits = np.array(part.column("hits")[row].as_py())
+                    spans = np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1)
+                    spans = [x for x in spans if len(x) > (most_words or 0)]
+                    n = words.first[row + 1] - words.first[row]
+                    kept[row] = most_share is None or sum(map(len, spans)) <= most_share * n
+                    if kept[row] and spans and most_words is not None:
+                        # Up to the next word, so the marks and spaces after a hit go with it.
+                        starts = np.append(words.starts[words.first[row] : words.first[row + 1]], offsets[row + 1])
+                        ends = [offsets[row], *(starts[x[-1] + 1] for x in spans)]
+                        begins = [*(starts[x[0]] for x in spans), offsets[row + 1]]
+                        texts[row] = b"".join(data[a:b].tobytes() for a, b in zip(ends, begins)).decode()
+                done = pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+                yield done.filter(pa.array(kept))
+
+    return cut
+
+
+def remove_items(
+    docs: DataFrame, items: DataFrame, most_words: int | None = MOST_WORDS, most_share: float | None = MOST_SHARE
+) -> DataFrame:
+    """The documents without the passages of the items; all columns are kept.
+
+    Words hit in a row are one span. Spans of more than ``most_words`` words are cut out of the
+    text, and a document is dropped only if they make up more than ``most_share`` of its words.
+    Either limit can be None: then nothing is cut, and all hits count for the share, or no
+    document is dropped. Every row is judged by its own text, whatever its id.
     """
-    found = find_items(docs, items).filter(
-        (F.size("hits") > most_words) | (F.size("hits") > most_share * F.col("n_words"))
-    )
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc_id")
+    found = _search(docs.select(others, "text"), items)
+    rest = found.mapInArrow(_cutter(most_words, most_share), found.select("doc_id", "text").schema)
+    return rest.select("doc_id.*", "text").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
