@@ -17,9 +17,9 @@ def _keep(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it."""
+    """Drop documents that can't have a language: no text, or no letter in it."""
     found = language_id.identify(docs, language_id.train_on(docs))
-    return _keep(docs, found.filter(F.col("lang_pred") == language_id.UNKNOWN))
+    return _keep(docs, found.filter("NOT has_letter"))
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,0 +1,9 @@
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_texts_stay_when_no_row_names_a_language(spark):
+    texts = {1: "water and house", 2: None, 3: "", 4: "12 ?!", 5: "ß", 6: "Вода"}
+    docs = spark.createDataFrame([(i, text, None, "a", 0) for i, text in texts.items()], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 5, 6}

@@ -132,28 +132,30 @@ def label_words(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row of ``doc_id, text``."""
+    """``doc_id``, ``lang_pred``, ``score`` and ``has_letter`` of every row of ``doc_id, text``."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in wh.slices(batch, "text", wh.SLICE_BYTES // 2):
                 names, scores = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows)
+                data, offsets = wh.text_bytes(part.column("text"))
+                letters = np.concatenate([[0], np.cumsum((wh.LOWER[data] >= 0x61) & (wh.LOWER[data] <= 0x7A))])
+                lettered = letters[offsets[1:]] > letters[offsets[:-1]]
+                for k in np.flatnonzero(~lettered):
+                    lettered[k] = any(map(str.isalpha, data[offsets[k] : offsets[k + 1]].tobytes().decode()))
                 if model:
                     each, first = label_words(model, part.column("text"))
                     sums = np.concatenate([np.zeros((1, len(model.names))), np.cumsum(each, axis=0, dtype=np.float64)])
                     shares = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
                     best = shares.argmax(axis=1)
-                    data, offsets = wh.text_bytes(part.column("text"))
-                    letters = np.concatenate([[0], np.cumsum((wh.LOWER[data] >= 0x61) & (wh.LOWER[data] <= 0x7A))])
-                    plain = letters[offsets[1:]] > letters[offsets[:-1]]
-                    for k in range(part.num_rows):
-                        if plain[k] or any(map(str.isalpha, data[offsets[k] : offsets[k + 1]].tobytes().decode())):
-                            names[k], scores[k] = model.names[best[k]], min(1.0, shares[k, best[k]])
+                    for k in np.flatnonzero(lettered):
+                        names[k], scores[k] = model.names[best[k]], min(1.0, shares[k, best[k]])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
+                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores), pa.array(lettered)],
+                    ["doc_id", "lang_pred", "score", "has_letter"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, has_letter boolean")
 
 
 def train_on(docs: DataFrame) -> Model | None:
