@@ -8,28 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import decontamination, exact_dedup, language_id, mixing, near_dedup
+from tripyard.llm.saved import saved
 from tripyard.sources.tables import shared_work_dir, table_path
 
 
+#: Number of each row, given by the first stage and dropped by the last: ids can be missing or repeated.
+KEY = "row_key"
+
+
 def _keep(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``dropped``, with their own columns."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose key is not among ``dropped``, with their own columns."""
+    return docs.join(dropped.select(KEY), KEY, "left_anti").select(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that can't have a language: no text, or no letter in it."""
-    found = language_id.identify(docs, language_id.train_on(docs))
-    return _keep(docs, found.filter("NOT has_letter"))
+    """Drop documents that can't have a language: no text, or no letter in it. Number the others.
+
+    Rows pass through whole, so their numbers are given once, as they are written.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    found = language_id.identify(rows, language_id.train_on(docs)).filter("has_letter")
+    return found.select("doc_id.*", F.monotonically_increasing_id().alias(KEY))
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs).filter("NOT kept"))
+    """Keep one document of each text: the one with the largest id."""
+    rows = docs.select(F.struct("doc_id", KEY).alias("doc_id"), "text")
+    return _keep(docs, exact_dedup.exact_duplicates(rows).filter("NOT kept").select(f"doc_id.{KEY}"))
 
 
 def unlike_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _keep(docs, near_dedup.near_duplicates(docs).filter("NOT kept"))
+    """Keep one document of each group of near-duplicates: the one with the smallest id."""
+    groups = near_dedup.near_duplicates(docs, KEY).select(F.col("doc_id").alias(KEY), "component_id")
+    groups = saved(groups.join(docs.select(KEY, "doc_id"), KEY))
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", KEY)).alias("first"))
+    return _keep(docs, groups.join(first.select(f"first.{KEY}"), KEY, "left_anti"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +55,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample the documents to the target weights of sources, languages and topics."""
-    return _keep(docs, mixing.draw_documents(docs).filter("NOT drawn"))
+    drawn = mixing.draw_documents(docs, id_col=KEY, drawn_by=("doc_id", "text"))
+    return _keep(docs, drawn.filter("NOT drawn").select(F.col("doc_id").alias(KEY))).drop(KEY)
 
 
 STAGES = [

@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -7,3 +9,19 @@ def test_texts_stay_when_no_row_names_a_language(spark):
     texts = {1: "water and house", 2: None, 3: "", 4: "12 ?!", 5: "ß", 6: "Вода"}
     docs = spark.createDataFrame([(i, text, None, "a", 0) for i, text in texts.items()], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 5, 6}
+
+
+def test_rows_are_told_apart_without_unique_ids(spark, scratch):
+    draw = random.Random(2)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(6)]
+    a, b, c, d, e, item = texts
+    near = a + " end"
+    rows = [(None, a), (None, a), (None, near), (7, b), (7, b), (8, c), (8, d), (9, d), (None, f"{e} {' '.join(item.split()[:20])}"), (5, near)]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], SCHEMA)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+    found = [(r.doc_id, r.text.strip(), r.n_chars == len(r.text)) for r in docs.collect()]
+    assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted(found, key=str) == sorted([(5, near, True), (7, b, True), (8, c, True), (9, d, True), (None, e, True)], key=str)

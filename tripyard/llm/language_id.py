@@ -132,7 +132,10 @@ def label_words(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``has_letter`` of every row of ``doc_id, text``."""
+    """``doc_id``, ``lang_pred``, ``score`` and ``has_letter`` of every row of ``doc_id, text``.
+
+    The id can be of any type, also a whole row, and comes back as it is.
+    """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +158,8 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
                     ["doc_id", "lang_pred", "score", "has_letter"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, has_letter boolean")
+    result = docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double").add("has_letter", "boolean")
+    return docs.select("doc_id", "text").mapInArrow(predict, result)
 
 
 def train_on(docs: DataFrame) -> Model | None:

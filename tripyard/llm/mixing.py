@@ -63,14 +63,22 @@ def flattened_targets(cells: DataFrame, name: str, power: float = FLATTENING) ->
     return shares.select("value", (F.col("part") / F.sum("part").over(Window.partitionBy(F.lit(0)))).alias("share"))
 
 
-def draw_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
+def draw_documents(
+    docs: DataFrame,
+    targets: dict[str, DataFrame] | None = None,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    drawn_by: tuple[str, ...] = ("doc_id",),
+) -> DataFrame:
     """One row per document: its margins, tokens, probability and whether it is drawn.
 
-    The largest weight gets probability 1, so as many documents as possible stay.
+    The largest weight gets probability 1, so as many documents as possible stay. Rows that agree
+    in the columns ``drawn_by`` share their random number.
     """
     text = F.coalesce("text", F.lit(""))
     margins = ["source", "lang", "topic"]
-    read = docs.select("doc_id", "source", "lang", topic(text).alias("topic"), F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"))
+    turn = F.pmod(F.xxhash64(F.lit(seed), *drawn_by), F.lit(1 << 30)) / (1 << 30)
+    read = docs.select(F.col(id_col).alias("doc_id"), turn.alias("turn"), "source", "lang", topic(text).alias("topic"), F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"))
     read = read.checkpoint()
     cells = read.groupBy(*margins).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")).checkpoint()
     raked = rake(cells, targets or {name: flattened_targets(cells.filter("tokens > 0"), name) for name in margins})
@@ -78,8 +86,7 @@ def draw_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     raked = raked.select(*(F.col(m).alias(f"_{m}") for m in margins), (F.col("weight") / most).alias("_p"))
     same = [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in margins]
     chance = F.coalesce("_p", F.lit(1.0))
-    turn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return read.join(raked, same, "left").select("doc_id", *margins, "tokens", chance.alias("probability"), (turn < chance).alias("drawn"))
+    return read.join(raked, same, "left").select("doc_id", *margins, "tokens", chance.alias("probability"), (F.col("turn") < chance).alias("drawn"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
