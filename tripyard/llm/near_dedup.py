@@ -1,16 +1,16 @@
-"""Near-duplicate documents by an LSH forest over word shingles.
+"""Near-duplicate documents by banded MinHash signatures and a search by rare word shingles.
 
-Every document becomes a MinHash signature. The forest holds the signatures in several sorted
-orders: order t reads the signature cyclically from its own start. Documents that share a prefix
-of an order form a region, and those next to each other in it share the longest prefixes. The
-depth adapts to the region: where at most ``SMALL_REGION`` documents share the shortest prefix,
-all of them are compared; a crowded region is cut at deeper prefixes until its parts are small,
-and at every depth its members are also compared with one leader, so that thousands of copies of
-one text cost a few comparisons each instead of all pairs.
+Every document becomes a MinHash signature, which is read cyclically from ``ORDERS`` starts.
+Documents that share the first values from one start form a region. Where at most ``SMALL_REGION``
+documents do, all of them are compared. In a crowded region each member is compared with two
+leaders only, and once more with two leaders among those that share a longer prefix, so that
+thousands of copies of one text cost a few comparisons each instead of all pairs. Both prefix
+lengths are fixed (``DEPTHS``). Links that the leaders miss are found by the rarest shingles of
+all members of crowded regions.
 
 Candidates are confirmed on full shingle sets. Documents with equal sets are one class from the
-start, so exact copies are never compared. A pair at a similarity of exactly 0.75 is missed by all
-``ORDERS`` orders with a probability of 1e-6.
+start, so exact copies are never compared. A pair at a similarity of exactly 0.75 shares no region
+with a probability of 2e-6.
 
 Defined results: a text with fewer words than a shingle has its whole word sequence as its only
 shingle; NULL, empty and blank texts have none and are linked with nothing; rows that repeat an
