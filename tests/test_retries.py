@@ -15,17 +15,17 @@ from tripyard.streaming import ingest
 def events(spark, sf0001):
     table = spark.read.parquet(f"{sf0001}/trip_messages.parquet")
     classified = messages.classify_messages(table, DEFAULT_AS_OF, carry=["publish_time"])
-    return messages.valid_events(classified, carry=["message_id", "publish_time"])
+    return ingest.trip_arrivals(messages.valid_events(classified, carry=["message_id", "publish_time"]))
 
 
 def _writer(folder):
-    return ingest.CleanBatchWriter(f"{folder}/clean", f"{folder}/archive", f"{folder}/late", f"{folder}/progress")
+    return ingest.CleanBatchWriter(f"{folder}/clean", f"{folder}/archive", f"{folder}/progress")
 
 
 def _state(spark, folder):
     trips = sorted(r[0] for r in spark.read.parquet(f"{folder}/clean").select("trip_id").collect())
     lines = sorted(r[0] for r in ingest.read_archive_lines(spark, f"{folder}/archive").select("trip_id").collect())
-    counts = [tuple(r) for r in ingest.read_progress(spark, f"{folder}/progress").collect()]
+    counts = [(r["batch_id"], r["emitted_rows"], r["seen_max"]) for r in ingest.read_progress(spark, f"{folder}/progress").collect()]
     return trips, lines, counts
 
 
@@ -49,7 +49,7 @@ def test_a_retried_batch_ends_like_an_undisturbed_one(spark, events, scratch, mo
     _writer(f"{scratch}/retried")(events, 0)
     trips, lines, counts = _state(spark, f"{scratch}/retried")
     assert (trips, lines, counts) == _state(spark, f"{scratch}/plain")
-    assert trips == lines and counts[0][3] == len(trips) > 0
+    assert trips == lines and counts[0][1] == len(trips) > 0
 
 
 def test_a_new_checkpoint_keeps_the_archive_of_the_old_one(spark, events, scratch):
@@ -61,7 +61,7 @@ def test_a_new_checkpoint_keeps_the_archive_of_the_old_one(spark, events, scratc
     finally:
         context.setLocalProperty("sql.streaming.queryId", None)
     trips, lines, counts = _state(spark, scratch)
-    assert trips == lines and len(counts) == 2 and all(c[3] > 0 for c in counts)
+    assert trips == lines and len(counts) == 2 and all(c[1] > 0 for c in counts)
 
 
 def test_loads_keep_each_others_dead_letters_and_archive(spark, sf0001, scratch):

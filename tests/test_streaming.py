@@ -5,8 +5,15 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tripyard.functions.times import DEFAULT_AS_OF
+from tripyard.operators import messages
+from tripyard.schemas import CLEAN_COLUMNS
+from tripyard.sources.archive import read_archive
+from tripyard.streaming import ingest
+from tripyard.streaming.activity import start_activity_stream, zone_activity
 from tripyard.streaming.lateness import first_arrivals, with_lateness
 
 DAY = 86_400
@@ -63,16 +70,20 @@ def test_first_arrival_kept_whole(spark):
     assert got == {"a": 2.0, "b": 4.0}
 
 
-def test_file_stream_restart_changes_nothing(spark, scratch, sf0001):
-    from tripyard.functions.times import DEFAULT_AS_OF
-    from tripyard.plans.messages import ingest_events
-    from tripyard.streaming import ingest
+def _expected_trips(msgs, clock):
+    """One pass over all messages as a batch: exact lateness, then the first arrival of each trip."""
+    classified = messages.classify_messages(msgs, clock, carry=["publish_time"])
+    valid = messages.valid_events(classified, carry=["message_id", "publish_time"])
+    return first_arrivals(with_lateness(valid).where("NOT late"), CLEAN_COLUMNS)
 
-    msgs = spark.read.parquet(f"{sf0001}/trip_messages.parquet").select("message_id", "publish_time", "attributes", "data")
+
+@pytest.mark.parametrize("table, clock", [("trip_messages", DEFAULT_AS_OF), ("partner_messages", None)])
+def test_a_restarted_file_stream_equals_one_batch(spark, scratch, sf0001, table, clock):
+    clock = clock or F.col("publish_time")
+    msgs = spark.read.parquet(f"{sf0001}/{table}.parquet").select("message_id", "publish_time", "attributes", "data")
     days = sorted(r[0] for r in msgs.select(F.to_date("publish_time")).distinct().collect())
     source = os.path.join(scratch, "broker")
     os.makedirs(source)
-    writer = ingest.CleanBatchWriter(f"{scratch}/clean", f"{scratch}/archive", f"{scratch}/late", f"{scratch}/progress")
     for k, part in enumerate((days[: len(days) // 2], days[len(days) // 2 :])):
         for j, day in enumerate(part):
             out = os.path.join(source, f"day_{day}")
@@ -81,40 +92,40 @@ def test_file_stream_restart_changes_nothing(spark, scratch, sf0001):
             for name in os.listdir(out):
                 os.utime(os.path.join(out, name), (stamp, stamp))
         stream = ingest.read_message_stream(spark, f"{source}/*", 3)
-        q1 = ingest.start_dead_letter_stream(stream, f"{scratch}/dead", f"{scratch}/cp_dead", DEFAULT_AS_OF)
-        q2 = ingest.start_clean_stream(stream, writer, f"{scratch}/cp_clean", DEFAULT_AS_OF)
+        sorting = ingest.MessageBatchWriter(f"{scratch}/dead", f"{scratch}/late", f"{scratch}/progress")
+        storing = ingest.CleanBatchWriter(f"{scratch}/clean", f"{scratch}/archive", f"{scratch}/progress")
+        q1 = ingest.start_message_stream(stream, sorting, f"{scratch}/cp_messages", clock)
+        q2 = ingest.start_clean_stream(stream, storing, f"{scratch}/cp_trips", clock)
         q1.awaitTermination()
         q2.awaitTermination()
+        start_activity_stream(spark, f"{scratch}/archive", f"{scratch}/activity", f"{scratch}/cp_activity").awaitTermination()
     clean = spark.read.parquet(f"{scratch}/clean")
     late = spark.read.parquet(f"{scratch}/late")
     archive = ingest.read_archive_lines(spark, f"{scratch}/archive")
     assert clean.count() == clean.select("trip_id", "pickup_date").distinct().count()
     assert archive.count() == clean.count()
-    batch = ingest_events(spark, sf0001, DEFAULT_AS_OF).select("trip_id")
-    emitted_or_late = clean.select("trip_id").union(late.select("trip_id")).distinct()
-    assert batch.subtract(emitted_or_late).count() == 0
-    messages = msgs.count()
-    valid = ingest.read_progress(spark, f"{scratch}/progress").agg(F.sum("valid_rows")).first()[0]
-    assert messages == spark.read.json(f"{scratch}/dead").count() + valid
+    expected = _expected_trips(msgs, clock)
+    assert clean.select(*CLEAN_COLUMNS).exceptAll(expected).count() == 0 and clean.count() == expected.count() > 0
+    assert read_archive(spark, f"{scratch}/archive").select("trip.*").exceptAll(expected).count() == 0
+    counts = ingest.read_progress(spark, f"{scratch}/progress").agg(F.sum("valid_rows"), F.sum("late_rows")).first()
+    assert msgs.count() == spark.read.json(f"{scratch}/dead").count() + counts[0] and counts[1] == late.count()
+    activity = spark.read.parquet(f"{scratch}/activity")
+    assert activity.select(zone_activity(expected).columns).exceptAll(zone_activity(expected)).count() == 0
+    assert activity.agg(F.sum("trip_count")).first()[0] == clean.count()
 
 
 def test_value_streams_are_adapted(spark):
-    from tripyard.streaming.ingest import as_message_stream
-
     # a made-up broker record in the shape of a Kafka source row, for the test
     df = spark.createDataFrame(
         [(bytearray(b'{"trip_id": "x"}'), "trips", 3, 41, T0)],
         "value binary, topic string, partition int, offset long, timestamp timestamp",
     )
-    row = as_message_stream(df).select("message_id", "publish_time", "data").first()
+    row = ingest.as_message_stream(df).select("message_id", "publish_time", "data").first()
     assert row["message_id"] == "trips:3:41" and row["publish_time"] == T0 and bytes(row["data"]) == b'{"trip_id": "x"}'
 
 
 def test_late_data_batches(spark, scratch):
     """One micro-batch per step, a one-day window and six hours of lateness."""
-    from tripyard.streaming.ingest import CleanBatchWriter
-    from tripyard.schemas import CLEAN_COLUMNS
-
     day = dt.datetime(2024, 1, 15)
     steps = [
         [("a", day + dt.timedelta(hours=1)), ("a", day + dt.timedelta(hours=1))],
@@ -125,8 +136,6 @@ def test_late_data_batches(spark, scratch):
         [("d2", day + dt.timedelta(days=1, hours=7, seconds=1))],
         [("e", day + dt.timedelta(hours=23))],
     ]
-    writer = CleanBatchWriter(f"{scratch}/clean", f"{scratch}/archive", f"{scratch}/late", f"{scratch}/progress")
-    emitted = []
     seq = 0
     for batch_id, rows in enumerate(steps):
         data = []
@@ -141,11 +150,13 @@ def test_late_data_batches(spark, scratch):
             "ingestion_timestamp timestamp"
         )
         batch = spark.createDataFrame(data, schema).withColumn("dropoff_datetime", F.col("pickup_datetime"))
-        before = spark.read.parquet(f"{scratch}/clean").count() if batch_id else 0
-        writer(batch.select("message_id", "publish_time", *CLEAN_COLUMNS), batch_id)
-        emitted.append(spark.read.parquet(f"{scratch}/clean").count() - before)
+        batch.select("message_id", "publish_time", *CLEAN_COLUMNS).coalesce(1).write.parquet(f"{scratch}/valid/{batch_id}")
+        for name in os.listdir(f"{scratch}/valid/{batch_id}"):
+            os.utime(f"{scratch}/valid/{batch_id}/{name}", (1_700_000_000 + batch_id,) * 2)
+    files = spark.readStream.schema(spark.read.parquet(f"{scratch}/valid/0").schema).option("maxFilesPerTrigger", 1)
+    writer = ingest.CleanBatchWriter(f"{scratch}/clean", None, f"{scratch}/progress")
+    ingest.start_trip_stream(files.parquet(f"{scratch}/valid/*"), writer, f"{scratch}/cp").awaitTermination()
+    emitted = [r["emitted_rows"] for r in ingest.read_progress(spark, f"{scratch}/progress").orderBy("batch_id").collect()]
     ids = sorted(r["trip_id"] for r in spark.read.parquet(f"{scratch}/clean").collect())
     assert ids == ["a", "b", "b2", "c", "d", "d2"]
-    assert emitted == [1, 1, 1, 1, 1, 1, 0]
-    late = [r["trip_id"] for r in spark.read.parquet(f"{scratch}/late").collect()]
-    assert late == ["e"]
+    assert emitted[:7] == [1, 1, 1, 1, 1, 1, 0] and not any(emitted[7:])

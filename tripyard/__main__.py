@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripyard.plans import builds, loads
 from tripyard.streaming import ingest
+from tripyard.streaming.activity import start_activity_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,7 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--messages", required=True)
     stream.add_argument("--clean", required=True)
     stream.add_argument("--dead-letters", required=True)
-    stream.add_argument("--archive", required=True)
+    stream.add_argument("--archive", help="folder for the JSON lines of stored trips; default: no archive")
+    stream.add_argument("--activity", help="table of trips per zone and hour to keep up to date; needs --archive, not with --continuous")
+    stream.add_argument("--message-clock", action="store_true", help="judge each message at its own publish time")
     stream.add_argument("--state", required=True, help="folder for checkpoints, progress and late rows")
     stream.add_argument("--files-per-trigger", type=int, default=1)
     stream.add_argument("--continuous", action="store_true", help="run every 60 s instead of once over what is there")
@@ -94,17 +97,20 @@ def run(argv: list[str], spark: SparkSession) -> dict:
         report = loads.message_batch_ingest(spark, msgs, args.clean, args.dead_letters, args.archive, load, as_of)
         return {**report.counts, "appended": report.appended.count()}
     if args.job == "stream":
-        as_of = args.as_of or F.current_timestamp()  # the time of each micro-batch
+        # without a clock of their own, messages are judged at the time of their micro-batch
+        as_of = F.col("publish_time") if args.message_clock else args.as_of or F.current_timestamp()
         source = ingest.read_message_stream(spark, args.messages, args.files_per_trigger)
-        writer = ingest.CleanBatchWriter(args.clean, args.archive, f"{args.state}/late", f"{args.state}/progress")
-        dead = ingest.start_dead_letter_stream(
-            source, args.dead_letters, f"{args.state}/cp_dead", as_of, available_now=not args.continuous
-        )
-        clean = ingest.start_clean_stream(
-            source, writer, f"{args.state}/cp_clean", as_of, available_now=not args.continuous
-        )
-        dead.awaitTermination()
-        clean.awaitTermination()
+        progress, once = f"{args.state}/progress", not args.continuous
+        sorting = ingest.MessageBatchWriter(args.dead_letters, f"{args.state}/late", progress)
+        storing = ingest.CleanBatchWriter(args.clean, args.archive, progress)
+        running = [
+            ingest.start_message_stream(source, sorting, f"{args.state}/cp_messages", as_of, once),
+            ingest.start_clean_stream(source, storing, f"{args.state}/cp_trips", as_of, once),
+        ]
+        for query in running:
+            query.awaitTermination()
+        if args.activity and once:
+            start_activity_stream(spark, args.archive, args.activity, f"{args.state}/cp_activity").awaitTermination()
         return {"stopped": True}
     if args.job == "build":
         result = builds.daily_mart_build(spark, args.clean, args.zone_mart, args.hourly_mart, args.run_date, as_of)

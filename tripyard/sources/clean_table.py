@@ -27,7 +27,7 @@ def read_clean_range(
     return df.where(F.col("pickup_date").between(F.lit(lo), F.lit(hi))).select(*CLEAN_COLUMNS)
 
 
-def _checked(rows: DataFrame) -> DataFrame:
+def checked_rows(rows: DataFrame) -> DataFrame:
     """Cast to the table schema and fail the write when a not-null column is NULL."""
     missing = None
     for name in CLEAN_REQUIRED:
@@ -85,7 +85,7 @@ def fresh_rows(
     computed from ``rows``, which is then read twice. Callers store the result before they
     append it: evaluated again after the append, it would be empty.
     """
-    checked = _checked(rows)
+    checked = checked_rows(rows)
     if dates is None:
         dates = touched_dates(checked)
     return new_rows_only(spark, checked, path, dates)
