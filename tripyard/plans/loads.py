@@ -26,10 +26,12 @@ from tripyard.sources.tables import balance_partitions
 
 @dataclass
 class LoadReport:
-    """What a load wrote: the appended rows (persisted) and its counts."""
+    """What a load wrote: the appended rows (persisted), its counts, and the pickup days of its trips,
+    stored before or not."""
 
     appended: DataFrame
     counts: dict = field(default_factory=dict)
+    days: list[dt.date] = field(default_factory=list)
 
 
 def _load_folder(root: str, load: str) -> str:
@@ -111,10 +113,11 @@ def raw_batch_load(
         ).json(_load_folder(dead_letter_path, load))
         valid = validated.where(F.col("is_valid"))
         # the days come from the persisted rows, so the dedup shuffle runs once
-        appended = append_clean(spark, dedup.dedup_in_windows(valid), clean_path, touched_dates(valid))
+        days = touched_dates(valid)
+        appended = append_clean(spark, dedup.dedup_in_windows(valid), clean_path, days)
     finally:
         validated.unpersist()
-    return LoadReport(appended, _ingest_counts(obs))
+    return LoadReport(appended, _ingest_counts(obs), days)
 
 
 def message_batch_ingest(

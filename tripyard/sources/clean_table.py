@@ -27,6 +27,11 @@ def read_clean_range(
     return df.where(F.col("pickup_date").between(F.lit(lo), F.lit(hi))).select(*CLEAN_COLUMNS)
 
 
+def read_clean_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """Read the clean-trip table for the given days only; no other partition is listed or read."""
+    return spark.read.parquet(path).where(F.col("pickup_date").isin(days)).select(*CLEAN_COLUMNS)
+
+
 def checked_rows(rows: DataFrame) -> DataFrame:
     """Cast to the table schema and fail the write when a not-null column is NULL."""
     missing = None

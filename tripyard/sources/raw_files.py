@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,28 +13,51 @@ from tripyard.schemas import RAW_SCHEMA
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """Scan raw trip Parquet from a folder, file or object-store path; a missing path raises.
 
-    Monthly files differ in columns and types. Files with one schema are read together; a column
-    that some files lack is NULL only for those, and one with several types takes a common one.
+    Monthly files differ in columns and types. Files that give every column one type are read together;
+    a column that some files lack is NULL only for those, and one with several types takes a common one.
     """
     whole = spark.read.parquet(path)
-    groups: dict[str, list[str]] = {}
-    for file in sorted(whole.inputFiles()):
-        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
-    if len(groups) < 2:
+    files = sorted(whole.inputFiles())
+    if len(files) < 2:
         return whole
-    parts = [spark.read.parquet(*files) for files in groups.values()]
+    layouts: list[tuple[dict[str, T.DataType], list[str]]] = []
+    for types, names in _layouts(spark, files):
+        for known, others in layouts:
+            if all(known.get(name, kind) == kind for name, kind in types.items()):
+                known.update(types)
+                others.extend(names)
+                break
+        else:
+            layouts.append((types, names))
     kinds: dict[str, set[T.DataType]] = {}
-    for part in parts:
-        for field in part.schema:
-            kinds.setdefault(field.name, set()).add(field.dataType)
+    for types, _ in layouts:
+        for name, kind in types.items():
+            kinds.setdefault(name, set()).add(kind)
     common = {name: _common_type(found) for name, found in kinds.items()}
     union = None
-    for part in parts:
+    for types, names in layouts:
+        part = spark.read.schema(T.StructType([T.StructField(*field) for field in types.items()])).parquet(*names)
         part = part.select(*(F.col(c).cast(common[c]).alias(c) for c in part.columns), F.col("_metadata").alias("_metadata"))
         union = part if union is None else union.unionByName(part, allowMissingColumns=True)
     return union
 
 
+def _layouts(spark: SparkSession, files: list[str]) -> list[tuple[dict[str, T.DataType], list[str]]]:
+    """Column types of files, and the files that have them.
+
+    Spark reads and merges the schemas of many files in one job. Only where types clash are the files
+    halved, so a folder whose layout changes now and then takes a few jobs, however many files it has.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(*files).schema
+    except Py4JJavaError as clash:
+        if "CANNOT_MERGE_SCHEMAS" not in str(clash.java_exception):
+            raise
+        half = len(files) // 2
+        return _layouts(spark, files[:half]) + _layouts(spark, files[half:])
+    return [({field.name: field.dataType for field in merged}, files)]
+
+
 def _common_type(kinds: set[T.DataType]) -> T.DataType:
     """A type that holds the values of all kinds: text where numbers or times meet anything else."""
     if len(kinds) == 1:

@@ -30,6 +30,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders directly below ``path``; none when it doesn't exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []
+    return sorted(f.getPath().toString() for f in found if f.isDirectory())
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself in this run."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
