@@ -87,6 +87,10 @@ def test_parse_iso_time(spark):
         "2024": None,
         "10:30:00": None,
         "2024-01-15T10:30:00 junk": None,
+        "2024-01-15T10:30:00+19:00": dt.datetime(2024, 1, 14, 15, 30),
+        "2024-01-15T10:30:00-23:59": dt.datetime(2024, 1, 16, 10, 29),
+        "2024-01-15T10:30:00+24:00": None,
+        "2024-01-15T10:30:00Z\n": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r[0]: r[1] for r in df.select("s", parse_iso_time(F.col("s")).cast("timestamp_ntz")).collect()}

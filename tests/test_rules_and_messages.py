@@ -239,3 +239,23 @@ def test_folder_with_files_of_different_columns(spark, scratch):
     assert sorted((r["passenger_count"], r["airport_fee"]) for r in rows if r["airport_fee"]) == [(2.0, 1.75), (3.0, 1.25)]
     assert [r["passenger_count"] for r in rows if r["airport_fee"] is None] == [4.0]
     assert canonical.first_rows(read_raw_files(spark, f"{scratch}/raw"), 2).count() == 2
+
+
+def test_digit_strings_hold_nothing_but_digits(spark):
+    # bodies made up for the test
+    body = '{"trip_id": "a", "pickup_datetime": "2024-01-15T10:30:00", "pickup_location_id": "%s"}'
+    rows = [(text, bytearray((body % text).encode())) for text in ("132", "132\\n", "132 ")]
+    found = messages.parse_bodies(spark.createDataFrame(rows, "message_id string, data binary")).collect()
+    assert [r["parse_error"] for r in found] == [None, "parse_error", "parse_error"]
+
+
+def test_limits_of_another_feed(spark):
+    row = (5, 300.0, dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 12))
+    columns = "pickup_location_id int, fare_amount double, pickup_datetime timestamp, dropoff_datetime timestamp"
+    event = spark.createDataFrame([row], columns)
+    for name in ("dropoff_location_id", "tip_amount", "total_amount", "trip_distance", "passenger_count"):
+        event = event.withColumn(name, F.lit(None).cast("int"))
+    own = rules.Limits(zones=(10, 20), fare=200, longest=dt.timedelta(hours=1))
+    found = rules.validate(event, limits=own).first()
+    assert found["errors"] == ["Invalid pickup_location_id: 5"] and len(found["warnings"]) == 2
+    assert rules.validate(event).first()["errors"] == rules.validate(event).first()["warnings"] == []

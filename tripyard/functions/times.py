@@ -71,11 +71,14 @@ def plain_text(ts: Column) -> Column:
 
 
 # Accepted ISO-8601 shapes: a date, optionally 'T' or a space and HH, HH:MM or HH:MM:SS with an
-# optional fraction, then optionally Z or a +HH:MM / -HH:MM offset.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}:\d{2})?)?$"
-# The same shapes as a datetime pattern, once the separator is 'T' and the fraction is at most
-# six digits after a dot.
-_ISO_PARSE_FORMAT = "yyyy-MM-dd['T'HH[:mm[:ss[.SSSSSS]]][XXX]]"
+# optional fraction, then optionally Z or a +HH:MM / -HH:MM offset of less than a day.
+ISO_TIME_PATTERN = (
+    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}([.,]\d+)?)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
+)
+# The same shapes as a datetime pattern, once the separator is 'T', the offset is cut off and the
+# fraction is at most six digits after a dot.
+_ISO_PARSE_FORMAT = "yyyy-MM-dd['T'HH[:mm[:ss[.SSSSSS]]]]"
+_OFFSET = r"([+-])(\d{2}):(\d{2})\z"
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -85,7 +88,11 @@ def parse_iso_time(text: Column) -> Column:
     """
     normal = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
     normal = F.regexp_replace(normal, r"[.,](\d{1,6})\d*", ".$1")
-    return F.when(text.rlike(ISO_TIME_PATTERN), F.try_to_timestamp(normal, F.lit(_ISO_PARSE_FORMAT)))
+    local = F.try_to_timestamp(F.regexp_replace(normal, r"(Z|[+-]\d{2}:\d{2})\z", ""), F.lit(_ISO_PARSE_FORMAT))
+    part = lambda n: F.regexp_extract(text, _OFFSET, n)
+    minutes = part(2).cast("int") * 60 + part(3).cast("int")
+    ahead = F.make_dt_interval(mins=F.when(part(1) == "-", -minutes).otherwise(minutes))
+    return F.when(text.rlike(ISO_TIME_PATTERN), F.when(text.rlike(_OFFSET), local - ahead).otherwise(local))
 
 
 def utc_day(ts: Column) -> Column:

@@ -23,8 +23,11 @@ def in_range(df: DataFrame, column: str, start: dt.date | None, end: dt.date | N
     return df
 
 
-def hourly_sums(clean: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Counts and sums per pickup day, hour, weekday, zone and whether the trip has a dropoff.
+def hourly_sums(
+    clean: DataFrame, start: dt.date | None = None, end: dt.date | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """Counts and sums per pickup day, hour, weekday, zone and whether the trip has a dropoff, and per
+    value of the columns named in ``by``.
 
     Both marts follow from these few rows, so a build reads the trips once. Every repeated row
     counts as a trip. One hash aggregate with map-side partials, so a hot zone is combined before
@@ -39,6 +42,7 @@ def hourly_sums(clean: DataFrame, start: dt.date | None = None, end: dt.date | N
             F.dayofweek("pickup_datetime").cast("long").alias("day_of_week"),
             F.col("pickup_location_id"),
             F.col("dropoff_datetime").isNotNull().alias("has_dropoff"),
+            *(by or []),
         )
         .agg(
             F.count(F.lit(1)).alias("trips"),

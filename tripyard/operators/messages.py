@@ -27,7 +27,7 @@ BODY_FIELDS = ["trip_id"] + TIME_FIELDS + INTEGER_FIELDS + DOUBLE_FIELDS
 
 _WHOLE_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FRACTION_TYPES = ["DOUBLE", "FLOAT"]
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _is_whole(kind: Column) -> Column:

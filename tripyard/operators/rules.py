@@ -14,12 +14,21 @@ from tripyard.functions.numbers import fixed_decimals, float_text
 from tripyard.functions.times import as_of_column, plain_text
 from tripyard.schemas import CLEAN_COLUMNS, MAX_ZONE_ID, MIN_ZONE_ID
 
-# Rule thresholds.
-MAX_TRIP_DISTANCE_MILES = 200
-MAX_FARE_AMOUNT = 1000
-MAX_TRIP_DURATION_HOURS = 24
-MIN_TRIP_DURATION_SECONDS = 30
-FUTURE_TOLERANCE = dt.timedelta(hours=1)
+
+@dataclass(frozen=True)
+class Limits:
+    """What a feed may deliver: zones, the money and miles of a usual trip, its length, and how far a
+    vehicle's clock may run ahead."""
+
+    zones: tuple[int, int] = (MIN_ZONE_ID, MAX_ZONE_ID)
+    fare: float = 1000
+    miles: float = 200
+    shortest: dt.timedelta = dt.timedelta(seconds=30)
+    longest: dt.timedelta = dt.timedelta(hours=24)
+    ahead: dt.timedelta = dt.timedelta(hours=1)
+
+
+USUAL = Limits()
 
 
 @dataclass(frozen=True)
@@ -50,9 +59,9 @@ def _labelled(label: str, value: Callable[[], Column]) -> Callable[[Column], Col
     return lambda _: F.concat(F.lit(label + ": "), value())
 
 
-def _zone_rule(name: str) -> Rule:
+def _zone_rule(name: str, zones: tuple[int, int]) -> Rule:
     def outside(_: Column) -> Column:
-        return (F.col(name) < MIN_ZONE_ID) | (F.col(name) > MAX_ZONE_ID)
+        return (F.col(name) < zones[0]) | (F.col(name) > zones[1])
 
     return Rule(f"Invalid {name}", "error", outside, _labelled(f"Invalid {name}", lambda: F.col(name).cast("string")))
 
@@ -64,104 +73,106 @@ def _negative_rule(name: str) -> Rule:
     return Rule(f"Negative {name}", "error", lambda _: F.col(name) < 0, _labelled(f"Negative {name}", text))
 
 
-RULES: list[Rule] = [
-    _zone_rule("pickup_location_id"),
-    _zone_rule("dropoff_location_id"),
-    _negative_rule("fare_amount"),
-    Rule(
-        "Unusually high fare_amount",
-        "warning",
-        lambda _: F.col("fare_amount") > MAX_FARE_AMOUNT,
-        _labelled("Unusually high fare_amount", lambda: float_text(F.col("fare_amount"))),
-    ),
-    _negative_rule("tip_amount"),
-    _negative_rule("total_amount"),
-    _negative_rule("trip_distance"),
-    Rule(
-        "Unusually long trip_distance",
-        "warning",
-        lambda _: F.col("trip_distance") > MAX_TRIP_DISTANCE_MILES,
-        _labelled("Unusually long trip_distance", lambda: float_text(F.col("trip_distance"))),
-    ),
-    Rule(
-        "dropoff_datetime before pickup_datetime",
-        "error",
-        lambda _: trip_seconds() < 0,
-        lambda _: F.lit("dropoff_datetime before pickup_datetime"),
-    ),
-    Rule(
-        "Very short trip duration",
-        "warning",
-        lambda _: (trip_seconds() >= 0) & (trip_seconds() < MIN_TRIP_DURATION_SECONDS),
-        lambda _: F.concat(
-            F.lit("Very short trip duration: "), fixed_decimals(trip_seconds(), 0), F.lit(" seconds")
+def business_rules(limits: Limits = USUAL) -> list[Rule]:
+    """All rules in the order in which their messages appear."""
+    return [
+        _zone_rule("pickup_location_id", limits.zones),
+        _zone_rule("dropoff_location_id", limits.zones),
+        _negative_rule("fare_amount"),
+        Rule(
+            "Unusually high fare_amount",
+            "warning",
+            lambda _: F.col("fare_amount") > limits.fare,
+            _labelled("Unusually high fare_amount", lambda: float_text(F.col("fare_amount"))),
+        ),
+        _negative_rule("tip_amount"),
+        _negative_rule("total_amount"),
+        _negative_rule("trip_distance"),
+        Rule(
+            "Unusually long trip_distance",
+            "warning",
+            lambda _: F.col("trip_distance") > limits.miles,
+            _labelled("Unusually long trip_distance", lambda: float_text(F.col("trip_distance"))),
+        ),
+        Rule(
+            "dropoff_datetime before pickup_datetime",
+            "error",
+            lambda _: trip_seconds() < 0,
+            lambda _: F.lit("dropoff_datetime before pickup_datetime"),
         ),
-    ),
-    Rule(
-        "Very long trip duration",
-        "warning",
-        lambda _: trip_seconds() > MAX_TRIP_DURATION_HOURS * 3600,
-        lambda _: F.concat(
-            F.lit("Very long trip duration: "),
-            fixed_decimals(trip_seconds() / F.lit(3600.0), 1),
-            F.lit(" hours"),
+        Rule(
+            "Very short trip duration",
+            "warning",
+            lambda _: (trip_seconds() >= 0) & (trip_seconds() < limits.shortest.total_seconds()),
+            lambda _: F.concat(
+                F.lit("Very short trip duration: "), fixed_decimals(trip_seconds(), 0), F.lit(" seconds")
+            ),
         ),
-    ),
-    Rule(
-        "pickup_datetime in future",
-        "error",
-        lambda clock: F.col("pickup_datetime") > clock + F.expr("INTERVAL 1 HOUR"),
-        _labelled("pickup_datetime in future", lambda: plain_text(F.col("pickup_datetime"))),
-    ),
-    _negative_rule("passenger_count"),
-    Rule(
-        "Zero passenger_count",
-        "warning",
-        lambda _: F.col("passenger_count") == 0,
-        lambda _: F.lit("Zero passenger_count"),
-    ),
-]
-
-
-def is_valid_condition(as_of: dt.datetime | str | None = None) -> Column:
+        Rule(
+            "Very long trip duration",
+            "warning",
+            lambda _: trip_seconds() > limits.longest.total_seconds(),
+            lambda _: F.concat(
+                F.lit("Very long trip duration: "),
+                fixed_decimals(trip_seconds() / F.lit(3600.0), 1),
+                F.lit(" hours"),
+            ),
+        ),
+        Rule(
+            "pickup_datetime in future",
+            "error",
+            lambda clock: F.col("pickup_datetime") > clock + F.lit(limits.ahead),
+            _labelled("pickup_datetime in future", lambda: plain_text(F.col("pickup_datetime"))),
+        ),
+        _negative_rule("passenger_count"),
+        Rule(
+            "Zero passenger_count",
+            "warning",
+            lambda _: F.col("passenger_count") == 0,
+            lambda _: F.lit("Zero passenger_count"),
+        ),
+    ]
+
+
+def is_valid_condition(as_of: dt.datetime | str | None = None, limits: Limits = USUAL) -> Column:
     """True when no error rule fires; built from the conditions alone, not the message texts."""
     clock = as_of_column(as_of)
     fired = F.lit(False)
-    for rule in RULES:
+    for rule in business_rules(limits):
         if rule.severity == "error":
             fired = fired | rule.fires(clock)
     return ~fired
 
 
-def rule_messages(as_of: dt.datetime | str | None = None) -> tuple[Column, Column]:
+def rule_messages(as_of: dt.datetime | str | None = None, limits: Limits = USUAL) -> tuple[Column, Column]:
     """The errors and warnings arrays, each in rule order, with no NULL entries."""
     clock = as_of_column(as_of)
-    errors = [r.message(clock) for r in RULES if r.severity == "error"]
-    warnings = [r.message(clock) for r in RULES if r.severity == "warning"]
+    errors = [r.message(clock) for r in business_rules(limits) if r.severity == "error"]
+    warnings = [r.message(clock) for r in business_rules(limits) if r.severity == "warning"]
     return F.array_compact(F.array(*errors)), F.array_compact(F.array(*warnings))
 
 
-def validate(events: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+def validate(events: DataFrame, as_of: dt.datetime | str | None = None, limits: Limits = USUAL) -> DataFrame:
     """Events with ``is_valid``, ``errors`` and ``warnings`` appended; a narrow projection."""
-    errors, warnings = rule_messages(as_of)
+    errors, warnings = rule_messages(as_of, limits)
     return events.select(
-        "*", is_valid_condition(as_of).alias("is_valid"), errors.alias("errors"), warnings.alias("warnings")
+        "*", is_valid_condition(as_of, limits).alias("is_valid"), errors.alias("errors"), warnings.alias("warnings")
     )
 
 
-def rule_hit_counts(events: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+def rule_hit_counts(events: DataFrame, as_of: dt.datetime | str | None = None, limits: Limits = USUAL) -> DataFrame:
     """One row per rule, all fourteen always: ``rule``, ``severity`` and ``hits``.
 
     The counts come from one global aggregate with a partial per task, then are unpivoted.
     """
-    clock = as_of_column(as_of)
+    clock, rules = as_of_column(as_of), business_rules(limits)
     counts = events.agg(
-        *[F.count_if(r.fires(clock)).alias(f"r{i}") for i, r in enumerate(RULES)]
+        *[F.count_if(r.fires(clock)).alias(f"r{i}") for i, r in enumerate(rules)]
     )
     pairs = ", ".join(
-        f"'{r.name}', '{r.severity}', r{i}" for i, r in enumerate(RULES)
+        f"'{r.name}', '{r.severity}', r{i}" for i, r in enumerate(rules)
     )
-    return counts.selectExpr(f"stack({len(RULES)}, {pairs}) AS (rule, severity, hits)").select(
+    return counts.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, severity, hits)").select(
         "rule", "severity", F.col("hits").cast("long")
     )
 

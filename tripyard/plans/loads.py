@@ -18,24 +18,22 @@ from pyspark.sql import functions as F
 from tripyard.functions.event_json import event_json
 from tripyard.functions.times import use_utc
 from tripyard.operators import canonical, dedup, messages, rules
+from tripyard.sources.archive import read_archive
 from tripyard.sources.clean_table import append_clean, touched_dates
-from tripyard.sources.dead_letters import JSON_TIMESTAMP_FORMAT
+from tripyard.sources.dead_letters import JSON_TIMESTAMP_FORMAT, load_folder
 from tripyard.sources.raw_files import conform_with_flag, read_raw_files
 from tripyard.sources.tables import balance_partitions
 
 
 @dataclass
 class LoadReport:
-    """What a load wrote: the appended rows (persisted), its counts, and the pickup days of its trips,
-    stored before or not."""
+    """What a load wrote: the appended rows (persisted) and its counts. Stored before or not, the load's
+    trips have pickups on ``days``, and ``events`` are those that it archived."""
 
     appended: DataFrame
     counts: dict = field(default_factory=dict)
     days: list[dt.date] = field(default_factory=list)
-
-
-def _load_folder(root: str, load: str) -> str:
-    return f"{root.rstrip('/')}/load={load}"
+    events: DataFrame | None = None
 
 
 def _observed_ingest(flagged: DataFrame) -> tuple[DataFrame, Observation]:
@@ -110,7 +108,7 @@ def raw_batch_load(
     try:
         rules.rule_dead_letters(validated).write.mode("overwrite").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT
-        ).json(_load_folder(dead_letter_path, load))
+        ).json(load_folder(dead_letter_path, load))
         valid = validated.where(F.col("is_valid"))
         # the days come from the persisted rows, so the dedup shuffle runs once
         days = touched_dates(valid)
@@ -138,16 +136,21 @@ def message_batch_ingest(
     """
     use_utc(spark)
     classified = messages.classify_messages(balance_partitions(messages_df), as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    events = dedup.dedup_in_windows(messages.valid_events(classified))
     try:
         messages.dead_letters(classified, as_of).write.mode("overwrite").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT
-        ).json(_load_folder(dead_letter_path, load))
-        events.persist(StorageLevel.MEMORY_AND_DISK)
-        events.select(event_json().alias("value")).write.mode("overwrite").text(_load_folder(archive_path, load))
-        appended = append_clean(spark, events, clean_path)
+        ).json(load_folder(dead_letter_path, load))
+        events = write_archive(dedup.dedup_in_windows(messages.valid_events(classified)), archive_path, load)
         counts = messages.message_counts(classified).first().asDict()
     finally:
-        events.unpersist()
         classified.unpersist()
-    return LoadReport(appended, counts)
+    # from the archive, so both hold the same one of a trip's duplicates
+    appended = append_clean(spark, events, clean_path)
+    return LoadReport(appended, counts, events=events)
+
+
+def write_archive(events: DataFrame, archive_path: str, load: str) -> DataFrame:
+    """Write the events of a load as its JSON-lines files; returns the trips as the files hold them."""
+    folder = load_folder(archive_path, load)
+    events.select(event_json().alias("value")).write.mode("overwrite").text(folder)
+    return read_archive(events.sparkSession, folder).select("trip.*")

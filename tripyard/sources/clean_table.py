@@ -72,12 +72,13 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, path: str, dates: list[d
     # distinct keys first: repeats of one stored trip are combined map-side, so no join task
     # receives a hot key's whole history
     stored = (
-        spark.read.parquet(path)
+        spark.read.schema(CLEAN_SCHEMA)
+        .parquet(path)
         .where(F.col("pickup_date").isin(dates))
         .select("trip_id", "pickup_date")
         .distinct()
     )
-    return rows.join(stored, ["trip_id", "pickup_date"], "left_anti")
+    return rows.join(stored, ["trip_id", "pickup_date"], "left_anti").select(*rows.columns)
 
 
 def fresh_rows(

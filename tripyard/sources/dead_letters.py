@@ -27,3 +27,8 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """Dead letters written by the batch or streaming ingest."""
     return spark.read.schema(DEAD_LETTER_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+
+
+def load_folder(root: str, load: str) -> str:
+    """Where a batch load keeps its own dead letters or archive lines."""
+    return f"{root.rstrip('/')}/load={load}"
