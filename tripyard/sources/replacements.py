@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,36 +29,61 @@ class StoredTrips:
     unfinished_days: list[dt.date]
 
 
-def read_with_unfinished(spark: SparkSession, path: str) -> StoredTrips:
-    """The table and what an interrupted job saved for it; rows of both can be there twice."""
-    unfinished = [
+def unfinished_replacements(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete replacements whose job didn't come to its end."""
+    return [
         folder
         for folder in folders_in(spark, f"{path}/_replacements")
         if path_exists(spark, f"{folder}/rows/_SUCCESS") and not path_exists(spark, f"{folder}/done")
     ]
+
+
+def replacement_rows(spark: SparkSession, replacement: str) -> DataFrame:
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{replacement}/rows").select(*CLEAN_COLUMNS)
+
+
+def read_with_unfinished(spark: SparkSession, path: str) -> StoredTrips:
+    """The table and what an interrupted job saved for it; rows of both can be there twice."""
+    unfinished = unfinished_replacements(spark, path)
     trips = spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
     days: set[dt.date] = set()
     for folder in unfinished:
-        rows = spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder}/rows").select(*CLEAN_COLUMNS)
+        rows = replacement_rows(spark, folder)
         days.update(touched_dates(rows))
         trips = trips.unionByName(rows)
     return StoredTrips(trips, unfinished, sorted(days))
 
 
-def save_replacement(spark: SparkSession, rows: DataFrame, path: str) -> str:
-    """Save all rows that some days are to have; returns the replacement's folder."""
-    folder = f"{path}/_replacements/{uuid.uuid4().hex}"
+def new_replacement(path: str) -> str:
+    """The folder for a new replacement of days of the table at ``path``."""
+    return f"{path}/_replacements/{uuid.uuid4().hex}"
+
+
+def save_replacement(spark: SparkSession, rows: DataFrame, path: str, folder: str | None = None) -> str:
+    """Save all rows that some days are to have; returns the replacement's folder.
+
+    What else a job wants to find there after it broke off, it writes before this.
+    """
+    folder = folder or new_replacement(path)
     checked_rows(rows).write.parquet(f"{folder}/rows")
     return folder
 
 
-def replace_days(spark: SparkSession, replacement: str, path: str) -> None:
+def replace_days(
+    spark: SparkSession, replacement: str, path: str, layout: Callable[[DataFrame], DataFrame] = layout_for_write
+) -> None:
     """Overwrite exactly the days that the replacement has rows for."""
-    rows = spark.read.schema(CLEAN_SCHEMA).parquet(f"{replacement}/rows")
-    writer = layout_for_write(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = layout(replacement_rows(spark, replacement)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("pickup_date").parquet(path)
 
 
+def empty_days(spark: SparkSession, days: list[dt.date], path: str) -> None:
+    """Leave the given days without rows."""
+    nothing = spark.createDataFrame([], CLEAN_SCHEMA).drop("pickup_date")
+    for day in days:
+        nothing.write.mode("overwrite").parquet(f"{path}/pickup_date={day}")
+
+
 def finish_replacements(spark: SparkSession, replacements: list[str]) -> None:
     """Mark replacements as done. Those of earlier runs stay in the folder and are passed over."""
     for folder in replacements:
