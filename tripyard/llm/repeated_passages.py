@@ -149,21 +149,34 @@ def removed_windows(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
     ``firsts`` has the documents to compare, with their ``anchors``.
     """
-    held = firsts.select("doc_id", F.explode("anchors").alias("anchor"))
-    repeated = held.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # Each large list is dealt out once by its key; counting and joining both use that exchange.
+    held = firsts.select("doc_id", F.explode("anchors").alias("anchor")).repartition("anchor")
+    spread = held.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = spread.filter("first < last").select("anchor")
     marks = held.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("repeated"))
     paths = texts.join(marks, "doc_id").mapInArrow(
         _paths, "doc_id long, anchor long, path long, check long, start int, size int"
+    ).repartition("anchor", "path")
+    source = paths.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start", "check", "size")).alias("source"))
+    placed = paths.join(source, ["anchor", "path"]).select(
+        "doc_id",
+        "anchor",
+        "start",
+        "size",
+        (F.col("source.doc_id") == F.col("doc_id")).alias("first_here"),
+        (F.col("source.start") == F.col("start")).alias("source_start"),
+        (F.col("source.check") == F.col("check")).alias("confirmed"),
     )
-    source = paths.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start", "check")).alias("source"))
-    placed = paths.join(source, ["anchor", "path"])
-    whole = placed.filter("source.doc_id < doc_id AND source.check = check").select("doc_id", "start", "size")
-    branches = source.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    branched = placed.filter("source.doc_id = doc_id").join(branches, "anchor").groupBy("doc_id")
+    placed = saved(placed)
+    whole = placed.filter("NOT first_here AND confirmed").select("doc_id", "start", "size")
+    sources = placed.filter("first_here AND source_start")
+    branches = sources.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    branched = placed.filter("first_here").join(branches, "anchor").groupBy("doc_id")
     branched = branched.agg(F.collect_list(F.struct("start", "size")).alias("runs"))
     branched = branched.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.size").alias("sizes"))
-    opened = texts.join(branched, "doc_id").mapInArrow(_edges, "doc_id long, start int, edge long")
-    earliest = opened.groupBy("edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    opened = texts.join(branched, "doc_id").mapInArrow(_edges, "doc_id long, start int, edge long").repartition("edge")
+    earliest = opened.groupBy("edge").agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last"))
+    earliest = earliest.filter("source.doc_id < last").select("edge", F.col("source.doc_id").alias("first"))
     single = opened.join(earliest, "edge").filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("size"))
     return whole.unionByName(single)
 
