@@ -13,7 +13,8 @@ from tripyard.sources.tables import shared_work_dir, table_path
 
 
 #: Number of each row, given by the first stage and dropped by the last: ids can be missing or repeated.
-KEY = "row_key"
+#: A column of this name in the input, as in a stage's own result, is given anew.
+KEY = "_pipeline_row"
 
 
 def _keep(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -22,13 +23,17 @@ def _keep(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that can't have a language: no text, or no letter in it. Number the others.
+    """Give documents without a language the one that their text is in, which the mix counts by, and drop
+    those that can't have one: no text, or no letter in it. Number the others.
 
     Rows pass through whole, so their numbers are given once, as they are written.
     """
+    docs = docs.drop(KEY)
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     found = language_id.identify(rows, language_id.train_on(docs)).filter("has_letter")
-    return found.select("doc_id.*", F.monotonically_increasing_id().alias(KEY))
+    lang = F.coalesce("doc_id.lang", F.nullif("lang_pred", F.lit(language_id.UNKNOWN))).alias("lang")
+    columns = [lang if name == "lang" else F.col("doc_id")[name].alias(name) for name in docs.columns]
+    return found.select(*columns, F.monotonically_increasing_id().alias(KEY))
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
