@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -11,6 +13,16 @@ def test_texts_stay_when_no_row_names_a_language(spark):
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 5, 6}
 
 
+def test_documents_without_a_language_get_the_one_of_their_text(spark):
+    draw = random.Random(6)
+    words = {"a": ["the", "house", "with", "water"], "b": ["und", "schloss", "nicht", "zwei"]}
+    rows = [(k, " ".join(draw.choices(words["ab"[k % 2]], k=30)), "ab"[k % 2] if k % 5 else None, "s", k) for k in range(100)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn(corpus_pipeline.KEY, F.lit("other"))
+    found = corpus_pipeline.known_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in found} == {k: "ab"[k % 2] for k in range(100)}
+    assert len({r[corpus_pipeline.KEY] for r in found}) == 100
+
+
 def test_rows_are_told_apart_without_unique_ids(spark, scratch):
     draw = random.Random(2)
     texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(6)]
