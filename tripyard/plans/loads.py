@@ -140,13 +140,14 @@ def message_batch_ingest(
         messages.dead_letters(classified, as_of).write.mode("overwrite").option(
             "timestampFormat", JSON_TIMESTAMP_FORMAT
         ).json(load_folder(dead_letter_path, load))
-        events = write_archive(dedup.dedup_in_windows(messages.valid_events(classified)), archive_path, load)
+        valid = messages.valid_events(classified)
+        events, days = write_archive(dedup.dedup_in_windows(valid), archive_path, load), touched_dates(valid)
         counts = messages.message_counts(classified).first().asDict()
     finally:
         classified.unpersist()
     # from the archive, so both hold the same one of a trip's duplicates
-    appended = append_clean(spark, events, clean_path)
-    return LoadReport(appended, counts, events=events)
+    appended = append_clean(spark, events, clean_path, days)
+    return LoadReport(appended, counts, days, events)
 
 
 def write_archive(events: DataFrame, archive_path: str, load: str) -> DataFrame:
