@@ -3,7 +3,7 @@
 A few texts can make up a large part of a corpus, and shuffling all their copies to one task
 does not scale. So the digests are split: a Misra-Gries summary finds every digest that may hold
 more than ``1 / MOST_FREQUENT`` of the rows, an exact count confirms them and picks the row that
-stays, and these few winners are broadcast. Only the remaining digests are shuffled, and none of
+stays, and these few winners are written once and broadcast. Only the remaining digests are shuffled, and none of
 their groups can be large.
 
 Defined results: NULL text counts as empty; rows without an id never stay when a row with one has
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.llm.saved import saved
 from tripyard.sources.tables import table_path
 
 #: Size of the frequency summary, and so the most digests that are ever broadcast.
@@ -36,7 +37,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ).checkpoint()  # 40 bytes a row, read three times below; the texts are read once
     summary = digests.select(F.hex("digest").alias("d")).freqItems(["d"], 1 / MOST_FREQUENT)
     frequent = summary.select(F.explode("d_freqItems").alias("d")).select(F.unhex("d").alias("digest"))
-    winners = (
+    # Which digests the summary names depends on the order of its parts, so it is taken only once:
+    # both halves below must agree on the winners.
+    winners = saved(
         digests.join(F.broadcast(frequent), "digest")
         .groupBy("digest")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
