@@ -23,6 +23,10 @@ from tripyard.llm import word_hashes as wh
 from tripyard.sources.tables import table_path
 
 
+#: Bytes of a span that are read one after another; longer spans are read in several places at once.
+STRETCH = 256
+
+
 class Automaton(NamedTuple):
     keys: np.ndarray  # sorted state * 256 + byte
     targets: np.ndarray
@@ -80,29 +84,51 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def count_pieces(automaton: Automaton, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Pieces of each span; all spans advance together, the longest ones last."""
+def _read(automaton: Automaton, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states after one more byte each, and the pieces cut off on the way."""
     keys, targets, fail, popped = automaton
-    order = np.argsort(starts - ends, kind="stable")
-    at, sizes = starts[order], (ends - starts)[order]
-    counts, state = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-    for k in range(int(sizes[0]) if len(sizes) else 0):
-        n = int(np.searchsorted(-sizes, -k, side="left"))
-        now, byte, open_ = state[:n], data[at[:n] + k], np.arange(n)
-        while len(open_):
-            wanted = now[open_] * 256 + byte[open_]
-            found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = keys[found] == wanted
-            now[open_[hit]] = targets[found[hit]]
-            open_ = open_[~hit]
-            counts[open_] += popped[now[open_]]
-            now[open_] = fail[now[open_]]
+    now, cut, open_ = state.copy(), np.zeros(len(state), np.int32), np.arange(len(state))
+    while len(open_):
+        wanted = now[open_] * 256 + byte[open_]
+        found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        hit = keys[found] == wanted
+        now[open_[hit]] = targets[found[hit]]
+        open_ = open_[~hit]
+        cut[open_] += popped[now[open_]]
+        now[open_] = fail[now[open_]]
+    return now, cut
+
+
+def count_pieces(automaton: Automaton, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Pieces of each span.
+
+    Spans are cut into stretches that advance together, each from the automaton's start. A stretch
+    inside a span is then read again from the state in which the one before it ends, until it meets
+    the states of its first reading; that mostly takes a few bytes.
+    """
+    parts = -(-(ends - starts) // STRETCH)
+    inner = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    begins = np.repeat(starts, parts) + STRETCH * inner
+    stops = np.minimum(begins + STRETCH, np.repeat(ends, parts))
+    inner = np.append(inner, 0)
+    after, cut = np.full(len(data), -1), np.zeros(len(data), np.int32)
+    entry, todo = np.zeros(len(begins), np.int64), np.arange(len(begins))
+    while len(todo):
+        at, stop, state = begins[todo], stops[todo], entry[todo]
+        while len(at):
+            state, pieces = _read(automaton, state, data[at])
+            going = (after[at] != state) & (at + 1 < stop)
+            after[at], cut[at] = state, pieces
+            at, stop, state = at[going] + 1, stop[going], state[going]
+        todo = todo[inner[todo + 1] > 0] + 1
+        todo = todo[after[begins[todo] - 1] != entry[todo]]
+        entry[todo] = after[begins[todo] - 1]
+    sums = np.concatenate([[0], np.cumsum(cut, dtype=np.int64)])
+    counts, state = sums[ends] - sums[starts], after[ends - 1] if len(ends) else ends
     while state.any():
-        counts += popped[state]
-        state = fail[state]
-    out = np.empty_like(counts)
-    out[order] = counts
-    return out
+        counts += automaton.popped[state]
+        state = automaton.fail[state]
+    return counts
 
 
 def count_tokens(docs: DataFrame, automaton: Automaton) -> DataFrame:
