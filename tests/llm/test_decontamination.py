@@ -1,7 +1,8 @@
 import random
 import re
 
-from tripyard.llm.decontamination import WINDOW_WORDS, find_items, remove_items
+from tripyard.llm import decontamination
+from tripyard.llm.decontamination import WINDOW_WORDS, ItemAutomaton, find_items, remove_items
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -72,6 +73,25 @@ def test_hits_equal_a_search_for_every_window(spark):
     assert find_items(frame.limit(0), table).count() == 0
 
 
+def test_items_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 40)
+    draw = random.Random(5)
+    run = lambda n: " ".join(f"w{draw.randint(0, 9)}" for _ in range(n))
+    items = [(f"i{k}", run(draw.choice([2, 5, 10, 60]))) for k in range(25)]
+    docs = [(k, f"{run(20)} {draw.choice(items)[1]} {run(5)}") for k in range(60)]
+    docs += [(100, " ".join([items[0][1]] * 3000)), (100, items[1][1]), (None, items[1][1])]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    truth = [(i, *expected([(i, text)], items)[i]) for i, text in docs]
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(map(str, truth))
+
+
+def test_building_grows_in_line_with_the_items():
+    draw = random.Random(6)
+    items = [(str(k), [draw.randint(0, 5000) for _ in range(draw.choice([5, 40]))]) for k in range(20_000)]
+    automaton = ItemAutomaton(items)
+    assert any("7" in which for _, _, which in automaton.matches(items[7][1]))
+
+
 def test_a_long_document_loses_only_the_passage(spark):
     own = [f"own{k}" for k in range(500)]
     question = [f"q{k}" for k in range(12)]

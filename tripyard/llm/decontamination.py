@@ -4,9 +4,11 @@ The automaton holds every run of words of the items. A document's words stream t
 state gives the longest run that ends at each word and also occurs in an item. A run of
 ``WINDOW_WORDS`` words of an item, or the whole of a shorter item, is contamination.
 
-Items are split into blocks of bounded size, with one automaton each, so the memory of a task does
-not grow with the number of items. Words are looked up by hash, and only stretches whose word
-pairs all occur in items are streamed; no match can lie elsewhere.
+A window is filed under the least hash of the word pairs in it. Runs of windows with one such anchor,
+of items and of documents alike, meet in a task that holds the automaton of its own block of anchors,
+so neither a task nor the Spark driver ever holds all items. Documents send only windows whose word
+pairs all occur in items, as far as a bit map of fixed size tells. Blocks exist in ``COPIES`` copies,
+among which the documents are dealt, so a passage that many of them share is not searched by one task.
 
 Defined results: NULL and empty texts have no words and no hits; items without words never occur;
 items without an id count as hits but are not listed; repeated items are one item; an empty item
@@ -19,15 +21,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import word_hashes as wh
+from tripyard.llm.saved import saved
 from tripyard.sources.tables import table_path
 
 WINDOW_WORDS = 10
-#: Characters of item text in one automaton.
-BLOCK_CHARS = 4_000_000
+#: Words of items in one automaton, about.
+BLOCK_WORDS = 200_000
+#: Tasks that share the documents of one block.
+COPIES = 16
+#: Bits of the map of word pairs in items.
+MAP_BITS = 1 << 26
 #: Hits in a row of so many words stay: a bare answer such as a name stands in texts of any kind.
 MOST_WORDS = 2
 #: Largest share of a document's words that may be cut out; beyond it the document is dropped.
@@ -43,7 +50,10 @@ class ItemAutomaton:
         self.windows: dict[int, set] = {}
         self.whole: dict[int, set] = {}
         ends = [self._add(words) for _, words in items]
-        self.above = [self._nearest_whole(s, {e for e, (_, w) in zip(ends, items) if len(w) < WINDOW_WORDS}) for s in range(len(self.link))]
+        short = {end for end, (_, words) in zip(ends, items) if len(words) < WINDOW_WORDS}
+        self.above = [0] * len(self.link)  # the nearest whole item that ends each run
+        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
+            self.above[state] = state if state in short else self.above[self.link[state]]
         for end, (item, words) in zip(ends, items):
             if len(words) < WINDOW_WORDS:
                 self.whole.setdefault(end, set()).add(item)
@@ -86,11 +96,6 @@ class ItemAutomaton:
             last = new
         return last
 
-    def _nearest_whole(self, state: int, ends: set[int]) -> int:
-        while state > 0 and state not in ends:
-            state = self.link[state]
-        return state
-
     def window_state(self, state: int) -> int:
         """The state that holds the last ``WINDOW_WORDS`` words of a longer run."""
         while self.length[self.link[state]] >= WINDOW_WORDS:
@@ -119,72 +124,131 @@ class ItemAutomaton:
                 short = self.above[self.link[short]]
 
 
-def _matcher(texts: list[tuple[str | None, str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function over document batches that adds the hits and items of one block of items."""
-    words = wh.words_of(pa.array([t for _, t in texts], pa.string()), wh.ALPHANUMERIC, lower=True)
-    vocabulary = np.unique(words.hashes)
-    ids = np.searchsorted(vocabulary, words.hashes)
-    items = [(i, ids[a:b].tolist()) for (i, _), a, b in zip(texts, words.first, words.first[1:]) if b > a]
-    automaton = ItemAutomaton(items)
-    pairs = np.unique([a * len(vocabulary) + b for _, w in items for a, b in zip(w, w[1:])]).astype(np.int64)
-    least = min((min(len(w), WINDOW_WORDS) for _, w in items), default=0)
+def _runs(words: wh.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of all word pairs, and of the single words, in the map of what items hold."""
+    return tuple((h % np.uint64(MAP_BITS)).astype(np.int64) for h in (wh.run_hashes(words.hashes, 2), words.hashes))
+
+
+def _item_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in wh.slices(batch, "text"):
+            words = wh.words_of(part.column("text"), wh.ALPHANUMERIC, lower=True)
+            pairs, single = _runs(words)
+            alone = words.first[:-1][np.diff(words.first) == 1]
+            bits = np.concatenate([pairs[wh.within_rows(words.first, 2, len(pairs))], single[alone]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(bits))], ["bit"])
+
+
+def _windows(words: wh.Words, size: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and anchor of each run of wanted windows of ``size`` words with one anchor."""
+    rows = wh.rows_of(words.first)
+    at = np.flatnonzero(wanted & wh.within_rows(words.first, size, len(wanted)))
+    if not len(at):
+        return at, at, at
+    anchors = wh.window_minima(words.hashes if size == 1 else wh.run_hashes(words.hashes, 2), max(size - 1, 1))[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) > 1) | (anchors[1:] != anchors[:-1]) | (rows[at[1:]] != rows[at[:-1]])
+    return at[new], at[np.append(new[1:], True)] + size, anchors[new].view(np.int64)
+
+
+def _pieces(sizes: list[int], bits: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over texts that gives the number of words and the runs of windows, filed by anchor.
+
+    With a map of bits these are the windows of every size whose pairs it holds; without one, those
+    of an item: all of the greatest size, or the whole of a shorter text.
+    """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in wh.slices(batch, "text"):
-                found = wh.words_of(part.column("text"), wh.ALPHANUMERIC, lower=True)
-                hits = [set(x or ()) for x in part.column("hits").to_pylist()]
-                names = [set(x or ()) for x in part.column("items").to_pylist()]
-                if least and len(found.hashes):
-                    at = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
-                    known = vocabulary[at] == found.hashes
-                    joined = np.zeros(len(at), bool)  # with the word before
-                    joined[1:] = known[1:] & known[:-1] & np.isin(at[:-1] * len(vocabulary) + at[1:], pairs)
-                    joined[found.first[:-1][found.first[:-1] < len(at)]] = False
-                    starts = np.flatnonzero(known & ~joined)
-                    ends = np.flatnonzero(known & ~np.append(joined[1:], False)) + 1
-                    long = ends - starts >= least
-                    for a, b in zip(starts[long], ends[long]):
-                        row = int(np.searchsorted(found.first, a, side="right")) - 1
-                        for k, n, which in automaton.matches(at[a:b].tolist()):
-                            last = int(a + k - found.first[row])
-                            hits[row].update(range(last - n + 1, last + 1))
-                            names[row].update(x for x in which if x is not None)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        part.column("text"),
-                        pa.array(np.diff(found.first), pa.int64()),
-                        pa.array([sorted(x) for x in hits], pa.list_(pa.int32())),
-                        pa.array([sorted(x) for x in names], pa.list_(pa.string())),
-                    ],
-                    ["doc_id", "text", "n_words", "hits", "items"],
-                )
-
-    return scan
-
-
-def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the number of words, the words hit and the items found to rows of ``doc_id, text``."""
-    found = docs.select(
-        "doc_id",
-        "text",
-        F.lit(None).cast("long").alias("n_words"),
-        F.array().cast("array<int>").alias("hits"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block)
-        found = found.mapInArrow(_matcher([tuple(r) for r in part.collect()]), found.schema)
-    return found
+                words = wh.words_of(part.column("text"), wh.ALPHANUMERIC, lower=True)
+                counts, found = np.diff(words.first), []
+                known = None if bits is None else [(bits[x >> 6] >> (x & 63) & 1).astype(bool) for x in _runs(words)]
+                for size in sizes:
+                    n = len(words.hashes) - size + 1
+                    if n <= 0:
+                        continue
+                    if known is None:
+                        wanted = np.repeat(np.minimum(counts, WINDOW_WORDS) == size, counts)[:n]
+                    else:
+                        wanted = wh.window_minima(known[size == 1], max(size - 1, 1))
+                    found.append(_windows(words, size, wanted))
+                begins, ends, anchors = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+                order = np.argsort(begins, kind="stable")
+                begins, ends, anchors = begins[order], ends[order], anchors[order]
+                bounds = np.append(0, np.cumsum(ends - begins))
+                each = np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], ends - begins)
+                starts = begins - words.first[np.searchsorted(words.first, begins, side="right") - 1]
+                fields = [pa.array(anchors, pa.int64()), pa.array(starts, pa.int32()), wh.lists(words.hashes[each].view(np.int64), bounds, pa.int64())]
+                pieces = pa.StructArray.from_arrays(fields, ["anchor", "start", "words"])
+                pieces = pa.ListArray.from_arrays(pa.array(np.searchsorted(begins, words.first), pa.int32()), pieces)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts, pa.int64()), pieces], ["id", "n_words", "pieces"])
+
+    return cut
+
+
+PIECES = "n_words long, pieces array<struct<anchor: long, start: int, words: array<long>>>"
+
+
+def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words hit and items found in pieces of documents; the pieces of a block's items come first."""
+    group, items, automaton = None, [], None
+    for batch in batches:
+        out = []
+        for block, copy, digest, item, start, words in zip(*(c.to_pylist() for c in batch.columns)):
+            if group != (block, copy):
+                group, items, automaton = (block, copy), [], None
+            if digest is None:
+                items.append((item, words))
+                continue
+            automaton = automaton or ItemAutomaton(items)
+            hits, names = set(), set()
+            for k, n, which in automaton.matches(words):
+                hits.update(range(start + k - n + 1, start + k + 1))
+                names |= which
+            if hits:
+                out.append((digest, sorted(hits), sorted(names - {None})))
+        columns = list(zip(*out)) or [[], [], []]
+        kinds = [pa.binary(), pa.list_(pa.int32()), pa.list_(pa.string())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["digest", "hits", "items"])
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+
+
+def _search(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For rows of ``id, text``, the number of words of each row; and the words hit and the items found
+    in each text with any, by the text's digest."""
+    items = items.select(F.col("item_id").cast("string").alias("id"), "text").distinct()
+    own = saved(items.mapInArrow(_pieces(list(range(1, WINDOW_WORDS + 1)), None), f"id string, {PIECES}"))
+    size = F.least("n_words", F.lit(WINDOW_WORDS)).cast("int")
+    sizes, total = own.filter("n_words > 0").agg(F.collect_set(size), F.sum("n_words")).first()
+    slots = items.mapInArrow(_item_bits, "bit long").groupBy(F.expr("bit div 64").alias("slot"))
+    slots = slots.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toPandas()
+    bits = np.zeros(MAP_BITS // 64, np.int64)  # at most this size on the driver, however many items there are
+    bits[slots.slot] = slots.bits
+
+    texts = docs.select(F.struct("id", _digest("text").alias("digest")).alias("id"), "text")
+    id_type = texts.schema["id"].dataType.simpleString()
+    texts = saved(texts.mapInArrow(_pieces(sorted(sizes), bits), f"id {id_type}, {PIECES}").select("id.*", "n_words", "pieces"))
+    block = F.pmod(F.xxhash64("piece.anchor"), F.lit((total or 0) // BLOCK_WORDS + 1)).alias("block")
+    piece = F.explode("pieces").alias("piece")
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPIES - 1).cast("long"))).alias("copy")
+    sought = own.select("id", piece).select(block, copies, F.lit(None).cast("binary").alias("digest"), F.col("id").alias("item"), "piece.start", "piece.words")
+    copy = F.pmod(F.xxhash64("digest", "piece.start"), F.lit(COPIES)).alias("copy")
+    streamed = texts.select("digest", piece).select(block, copy, "digest", F.lit(None).cast("string").alias("item"), "piece.start", "piece.words")
+    met = sought.unionByName(streamed).repartition("block", "copy").sortWithinPartitions("block", "copy", F.col("digest").asc_nulls_first())
+    hits = met.mapInArrow(_match, "digest binary, hits array<int>, items array<string>").groupBy("digest")
+    merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hits", "items")]
+    return texts.drop("pieces"), saved(hits.agg(*merged))
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document with its number of words, the words hit and the ids of the items found."""
-    return _search(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), items)
+    texts, hits = _search(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), items)
+    found = [F.coalesce(c, F.array().cast(hits.schema[c].dataType)).alias(c) for c in ("hits", "items")]
+    return texts.join(hits, "digest", "left").select(F.col("id").alias("doc_id"), "n_words", *found)
 
 
 def _cutter(most_words: int | None, most_share: float | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -227,9 +291,11 @@ def remove_items(
     Either limit can be None: then nothing is cut, and all hits count for the share, or no
     document is dropped. Every row is judged by its own text, whatever its id.
     """
+    hits = _search(docs.select(F.lit(None).cast("long").alias("id"), "text"), items)[1].select("digest", "hits")
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc_id")
-    found = _search(docs.select(others, "text"), items)
-    rest = found.mapInArrow(_cutter(most_words, most_share), found.select("doc_id", "text").schema)
+    found = docs.select(others, "text", _digest("text").alias("digest")).join(hits, "digest", "left")
+    rest = found.select("doc_id", "text", F.coalesce("hits", F.array().cast("array<int>")).alias("hits"))
+    rest = rest.mapInArrow(_cutter(most_words, most_share), rest.select("doc_id", "text").schema)
     return rest.select("doc_id.*", "text").select(*docs.columns)
 
 
