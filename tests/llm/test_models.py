@@ -43,3 +43,23 @@ def test_toxicity_of_unseen_and_odd_texts(spark):
 
 def test_folds_follow_the_text_of_the_id(spark):
     assert [r[0] for r in spark.range(3).select(id_remainder(F.col("id"), 4)).collect()] == [1, 3, 1]
+
+
+def test_toxicity_reads_whole_words_and_single_characters(spark):
+    schema = "text string, lang string, toxic int"
+    draw = random.Random(5)
+    plain, spaceless = "the garden house water river stone".split(), "山水木火土日月"
+    texts = []
+    for k in range(1600):
+        words = [draw.choice(plain) for _ in range(12)]
+        words[draw.randint(0, 11)] = "gardenrot" if k % 4 == 0 else "gardening"  # made-up insults for the test
+        signs = [draw.choice(spaceless) for _ in range(25)]
+        signs[draw.randint(0, 24)] = "蛆" if k % 4 == 0 else "花"
+        texts.append((" ".join(words) if k % 8 < 4 else "".join(signs), "a" if k % 8 < 4 else "b", int(k % 4 == 0)))
+    model = toxicity.fit(spark.createDataFrame(texts[:1200], schema).toPandas())
+    rows = [(k, *row) for k, row in enumerate(texts[1200:])]
+    unseen = spark.createDataFrame(rows + [(-k, *row) for k, *row in rows[:9]] + [(1000, "garden " * 300_000, "a", 0)], "doc_id long, " + schema)
+    found = toxicity.score_texts(unseen, model)
+    assert found.count() == 410
+    right = found.distinct().join(unseen.filter("doc_id >= 0").dropDuplicates(["doc_id"]), "doc_id")
+    assert right.filter((F.col("score") >= toxicity.THRESHOLD) == (F.col("toxic") == 1)).count() >= 390

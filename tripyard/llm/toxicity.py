@@ -1,8 +1,10 @@
 """Toxicity scores from a small convolutional text classifier, trained and run in numpy.
 
-Hashed word embeddings pass through filters over one, two and three words; each filter keeps its
-largest response in the text, and a linear layer turns these into a score. Words that few training
-texts hold share one unknown embedding, so the model can't learn single documents by heart. The
+A word's embedding is the sum of one for its stem and one for the whole word, both hashed. In scripts
+that are mostly written without spaces, every character counts as a word, with the pair it begins in
+place of the whole word. The embeddings pass through filters over one, two and three words; each filter keeps its
+largest response in the text, and a linear layer turns these into a score. Stems and words that few
+training texts hold share one unknown embedding, so the model can't learn single documents by heart. The
 decision threshold is calibrated for each language, which is guessed from the text itself, and
 scores are shifted so that every threshold lies at ``THRESHOLD``.
 
@@ -26,10 +28,11 @@ from tripyard.llm.samples import id_remainder, training_sample
 from tripyard.sources.tables import table_path
 
 THRESHOLD = 0.3
-BUCKETS = 1 << 15
+#: Half of them for stems, half for whole words.
+BUCKETS = 1 << 16
 DIMENSIONS = 8
-#: Words are hashed by their stem of so many bytes, so inflected forms share an embedding.
-STEM_BYTES = 5
+#: Characters of a stem, which inflected forms share.
+STEM = 5
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 #: Labelled documents that the model is fitted on at most, and texts that must hold a known word.
@@ -50,17 +53,37 @@ class Model(NamedTuple):
     shift: np.ndarray  # logit to add for each language
 
 
+def _stems_and_words(words: wh.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Start of every word, or of every character of three bytes or more; and the hashes of its stem and whole."""
+    data = words.data
+    chars = np.flatnonzero((data & 0xC0) != 0x80)
+    word = np.searchsorted(words.starts, chars, side="right") - 1
+    inside = word >= 0
+    inside[inside] = chars[inside] < words.ends[word[inside]]
+    wide = (data[chars] >= 0xE0) & inside
+    first = inside & (wide | np.append(True, wide[:-1]) | np.isin(chars, words.starts, assume_unique=True))
+    at = np.flatnonzero(first)
+    starts, limits, wide = chars[at], words.ends[word[at]], wide[at]
+    chars = np.append(chars, np.full(STEM, len(data)))
+    ends = np.minimum(limits, np.append(starts[1:], len(data)))
+    stems = np.where(wide, ends, np.minimum(chars[at + STEM], ends))
+    ends = np.where(wide, np.minimum(chars[at + 2], limits), ends)
+    sums = wh.prefix_sums(wh.BYTE_CODES[data])
+    return starts, np.stack([wh.sum_hashes(sums, starts, stems), wh.sum_hashes(sums, starts, ends)], axis=1)
+
+
 def _padded(texts: pa.Array, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every word, with unknown words after each text so that filters never cross texts."""
+    """Buckets of every stem and word, with unknown words after each text so that filters never cross texts."""
     words = wh.words_of(texts, wh.ALPHANUMERIC, lower=True)
-    stems = wh.sum_hashes(wh.prefix_sums(wh.BYTE_CODES[words.data]), words.starts, np.minimum(words.starts + STEM_BYTES, words.ends))
-    buckets = (stems % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
+    starts, hashes = _stems_and_words(words)
+    buckets = (hashes % np.uint64(BUCKETS // 2 - 1)).astype(np.int64) + [1, BUCKETS // 2]
     if known is not None:
         buckets[~known[buckets]] = 0
     pad = max(WIDTHS)
-    rows = wh.rows_of(words.first)
-    first = words.first + pad * np.arange(len(words.first))
-    out = np.zeros(first[-1], np.int64)
+    first = np.searchsorted(starts, wh.text_bytes(texts)[1])
+    rows = wh.rows_of(first)
+    first = first + pad * np.arange(len(first))
+    out = np.zeros((first[-1], 2), np.int64)
     out[np.arange(len(buckets)) + pad * rows] = buckets
     return out, first
 
@@ -69,12 +92,13 @@ def _logits(model: Model, words: np.ndarray, first: np.ndarray) -> tuple[np.ndar
     pooled = []
     for width, parts in zip(WIDTHS, model.responses):
         n = len(words) - width + 1
-        total = parts[0][words[:n]]
-        for k in range(1, width):
-            total += parts[k][words[k : n + k]]
+        total = np.zeros((n, FILTERS), np.float32)
+        for k in range(width):
+            for kind in words[k : n + k].T:
+                total += parts[k][kind]
         pooled.append(np.maximum.reduceat(total, first[:-1], axis=0))
     hidden = np.maximum(np.concatenate(pooled, axis=1) + model.bias, 0)
-    language = np.add.reduceat(model.language[words], first[:-1], axis=0).argmax(axis=1)
+    language = np.add.reduceat(model.language[words[:, 0]], first[:-1], axis=0).argmax(axis=1)
     return hidden @ model.dense + model.offset, language
 
 
@@ -87,31 +111,39 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
     draw = np.random.default_rng(seed)
     words, first = wh.in_slices(sample.text, lambda texts: _padded(texts, None))
     rows = np.repeat(np.arange(len(toxic)), np.diff(first))
-    held = np.unique(words.astype(np.int64) * len(toxic) + rows) // len(toxic)
+    held, of = np.divmod(np.unique(words.astype(np.int64) * len(toxic) + rows[:, None]), len(toxic))
     known = np.bincount(held, minlength=BUCKETS) >= min(LEAST_TEXTS, 1 + len(toxic) // 50)
     known[0] = False
     words[~known[words]] = 0
 
     names, lang = np.unique(sample.lang.fillna("").to_numpy(str), return_inverse=True)
     counts = np.ones((BUCKETS, len(names)))
-    np.add.at(counts, (words, lang[rows]), 1)
+    np.add.at(counts, (words[:, 0], lang[rows]), 1)
     language = np.log(counts / counts.sum(axis=0)).astype(np.float32)
     language[0] = 0
 
     sizes = len(WIDTHS) * FILTERS
     table = draw.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     kernels = [draw.normal(0, 0.5, (w, DIMENSIONS, FILTERS)) for w in WIDTHS]
-    values = [table, *kernels, np.zeros(sizes), draw.normal(0, 0.3, sizes), np.array([-1.0])]
-    moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
+    dense = draw.normal(0, 0.3, sizes)
     order = draw.permutation(len(toxic))
     training, kept = order[len(order) // 4 :], order[: len(order) // 4]
+    # The first dimension starts as what a bucket alone says about a text, and filters start with a view of it.
+    texts = np.stack([np.bincount(held[np.isin(of, training[toxic[training] == k])], minlength=BUCKETS) for k in (0, 1)])
+    share = toxic[training].mean()
+    table[:, 0] = np.log((texts[1] + 2 * share) / (texts.sum(axis=0) + 2) / share) / 2
+    table[0, 0] = 0
+    for width, kernel, part in zip(WIDTHS, kernels, np.split(dense, len(WIDTHS))):
+        kernel[:, 0] = np.sign(part) / width
+    values = [table, *kernels, np.zeros(sizes), dense, np.array([-1.0])]
+    moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     steps, batches = 0, max(1, len(training) // 32)
     for _ in range(int(np.clip(LEAST_STEPS // batches, *EPOCHS))):
         for batch in np.array_split(draw.permutation(training), batches):
             pooled, places = np.zeros((len(batch), sizes)), np.zeros((len(batch), sizes), np.int64)
             for r, doc in enumerate(batch):
                 a, b = first[doc], first[doc + 1]
-                vectors = table[words[a:b]]
+                vectors = table[words[a:b]].sum(axis=1)
                 for w, (width, kernel) in enumerate(zip(WIDTHS, kernels)):
                     n = b - a - width + 1
                     out = sum(vectors[k : n + k] @ kernel[k] for k in range(width))
@@ -126,8 +158,8 @@ def fit(sample: pd.DataFrame, seed: int = 0) -> Model | None:
                 slope = np.zeros_like(kernel)
                 for k in range(width):
                     at = words[places[:, part] + k]
-                    slope[k] = np.einsum("rf,rfd->df", back[:, part], table[at])
-                    np.add.at(slopes[0], at, back[:, part, None] * kernel[k].T[None])
+                    slope[k] = np.einsum("rf,rfd->df", back[:, part], table[at].sum(axis=2))
+                    np.add.at(slopes[0], at, (back[:, part, None] * kernel[k].T)[:, :, None])
                 slopes.append(slope)
             slopes += [back.sum(axis=0), error @ hidden / len(batch), np.array([error.mean()])]
             steps += 1
