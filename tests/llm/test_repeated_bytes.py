@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 from tripyard.llm import repeated_bytes
 from tripyard.llm.repeated_bytes import SPAN_BYTES, drop_repeated_bytes
@@ -38,6 +39,26 @@ def test_bytes_equal_a_string_by_string_search(spark):
     assert drop_repeated_bytes(frame.limit(0)).count() == 0
 
 
+def test_strings_that_differ_in_one_byte_are_not_equal():
+    draw = random.Random(6)
+    text = lambda n: bytes(draw.choice(b"ab") for _ in range(n))
+    shared = [text(n) for n in (210, 260, 400)]
+    passages = list({text(draw.randint(0, 60)) + draw.choice(shared)[draw.randint(0, 10) :] + text(draw.randint(0, 60)) for _ in range(40)})
+    strings = {(i, k): p[k : k + SPAN_BYTES] for i, p in enumerate(passages) for k in range(len(p) - SPAN_BYTES + 1)}
+    seen = Counter(strings.values())
+    owner, offset, _, twice = repeated_bytes.repeated_strings(passages)
+    assert dict(zip(zip(owner.tolist(), offset.tolist()), twice.tolist())) == {at: seen[s] > 1 for at, s in strings.items()}
+
+
+def test_a_repeated_row_is_no_second_document(spark):
+    draw = random.Random(3)
+    text = lambda n: "".join(draw.choice("abcdefg ") for _ in range(n))
+    shared = text(230)
+    rows = [(1, text(300) + shared + text(300)), (2, text(250) + shared), (3, text(500))]
+    frame = spark.createDataFrame(rows + rows[:1] + rows[2:], "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_repeated_bytes(frame).collect()) == sorted(expected(rows))
+
+
 def test_matches_across_shards_of_one_anchor():
     import pyarrow as pa
 

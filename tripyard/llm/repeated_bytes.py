@@ -5,7 +5,7 @@ least hash in it (the leftmost, if several). Equal strings have equal anchors, s
 anchor occurs twice can repeat. Their passages are dealt by anchor to shards of bounded size:
 
 1. A shard's suffix array is sorted by prefix doubling that refines unsettled groups only, as
-   Larsson and Sadakane do, and common prefixes follow by Kasai's method in text order.
+   Larsson and Sadakane do. Strings that are still in one group at the full length are equal.
 2. Where the passages of one anchor fill several shards, the sorted strings of the earlier shards
    are searched by binary search for those of the next, so matches across shards count too.
 
@@ -94,8 +94,11 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "anchor", "passage"])
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Suffixes in the order of their first ``SPAN_BYTES`` bytes; data is followed by zeros."""
+def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of their first ``SPAN_BYTES`` bytes, and each suffix's group.
+
+    Two suffixes of at least that length are in one group exactly if those bytes are equal.
+    """
     n = len(data)
     padded = np.concatenate([data, np.zeros(SPAN_BYTES + 8, np.uint8)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
@@ -122,36 +125,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         begins = _changes(pair)
         rank[members] = np.repeat(open_[begins], np.diff(np.append(begins, len(members)))) + 1
         depth += step
-    return order
-
-
-def common_prefixes(data: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Bytes, up to ``SPAN_BYTES``, that each listed suffix shares with the one before it.
-
-    Kasai's method: the next suffix in the text shares at least one byte less. ``first`` has the
-    first suffix of each passage, and the passages advance together.
-    """
-    padded = np.concatenate([data, np.zeros(SPAN_BYTES + 8, np.uint8)])
-    before = np.full(len(data), -1, np.int64)
-    before[order[1:]] = order[:-1]
-    listed = np.zeros(len(data) + 1, bool)
-    listed[order] = True
-    shared = np.zeros(len(data), np.int64)
-    at, long = first.copy(), np.zeros(len(first), np.int64)
-    while len(at):
-        long = np.maximum(long - 1, 0)
-        other = before[at]
-        long[other < 0] = 0
-        open_ = np.flatnonzero((other >= 0) & (long < SPAN_BYTES))
-        while len(open_):
-            same = padded[at[open_] + long[open_]] == padded[other[open_] + long[open_]]
-            open_ = open_[same]
-            long[open_] += 1
-            open_ = open_[long[open_] < SPAN_BYTES]
-        shared[at] = long
-        going = listed[at + 1]  # the last string of a passage is followed by suffixes that aren't listed
-        at, long = at[going] + 1, long[going]
-    return shared[order]
+    return order, rank[:n]
 
 
 def repeated_strings(passages: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -160,10 +134,11 @@ def repeated_strings(passages: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.
     sizes = np.array([len(p) for p in passages])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = suffix_array(data)
+    order, group = suffix_array(data)
     order = order[order + SPAN_BYTES <= bounds[1:][owner[order]]]
-    twice = common_prefixes(data, order, bounds[:-1]) >= SPAN_BYTES
-    twice[:-1] |= twice[1:].copy()
+    begins = _changes(group[order])
+    sizes = np.diff(np.append(begins, len(order)))
+    twice = np.repeat(sizes > 1, sizes)
     hashes = wh.sum_hashes(wh.prefix_sums(wh.BYTE_CODES[data]), order, order + SPAN_BYTES)
     return owner[order], order - bounds[:-1][owner[order]], hashes, twice
 
@@ -237,7 +212,10 @@ def _repeated_runs(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     marks = held.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
     passages = texts.join(marks, "doc_id").mapInArrow(_passages, "doc_id long, start long, anchor long, passage binary")
     passages = passages.withColumn("digest", F.xxhash64("passage"))
-    different = passages.groupBy("anchor", "digest").agg(F.first("passage").alias("passage"), F.count(F.lit(1)).alias("copies"))
+    # places, not rows, are counted: a document whose row is repeated doesn't repeat itself
+    place = F.struct("doc_id", "start")
+    copies = F.when(F.min(place) < F.max(place), 2).otherwise(1).cast("long").alias("copies")
+    different = passages.groupBy("anchor", "digest").agg(F.first("passage").alias("passage"), copies)
     sharded = different.repartition("anchor").sortWithinPartitions("anchor")
     runs = sharded.mapInArrow(_shards, "anchor long, digest long, offset long, size long")
     return passages.join(runs, ["anchor", "digest"]).select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "size")
