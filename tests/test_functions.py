@@ -97,6 +97,12 @@ def test_parse_iso_time(spark):
     assert got == cases
 
 
+def test_times_that_do_not_exist_are_not_parsed(spark):
+    texts = ["2023-02-29T10:00:00", "2024-13-01 10:00:00", "2024-01-01T24:00:00", "2024-01-01T23:59:60Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert df.where(parse_iso_time(F.col("s")).isNotNull()).count() == 0
+
+
 def test_payload_excerpt_matches_python_decode(spark):
     # made-up bodies, including invalid UTF-8 bytes, for the test
     bodies = [b"", b'{"a": 1}', b"ab\xffcd", "héllo".encode(), b"\xe2\x82", b"x" * 1500, ("é" * 1200).encode()]

@@ -50,3 +50,9 @@ def test_aggregates_combine_before_the_shuffle(spark, sf0001, job):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and ("partial_" in plan or "Partial" in plan or plan.count("HashAggregate") >= 2)
+
+
+def test_parsing_messages_needs_no_array_functions(spark, sf0001):
+    """They run a function per item and can't be compiled, which is slow for every message."""
+    plan = _plan(messages.parse_messages(spark, sf0001))
+    assert "parseJson" in plan and "lambda" not in plan

@@ -79,6 +79,8 @@ ISO_TIME_PATTERN = (
 # fraction is at most six digits after a dot.
 _ISO_PARSE_FORMAT = "yyyy-MM-dd['T'HH[:mm[:ss[.SSSSSS]]]]"
 _OFFSET = r"([+-])(\d{2}):(\d{2})\z"
+# The usual shape, which a cast reads as it is and much faster than a datetime pattern does.
+_PLAIN_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -92,7 +94,9 @@ def parse_iso_time(text: Column) -> Column:
     part = lambda n: F.regexp_extract(text, _OFFSET, n)
     minutes = part(2).cast("int") * 60 + part(3).cast("int")
     ahead = F.make_dt_interval(mins=F.when(part(1) == "-", -minutes).otherwise(minutes))
-    return F.when(text.rlike(ISO_TIME_PATTERN), F.when(text.rlike(_OFFSET), local - ahead).otherwise(local))
+    return F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp")).when(
+        text.rlike(ISO_TIME_PATTERN), F.when(text.rlike(_OFFSET), local - ahead).otherwise(local)
+    )
 
 
 def utc_day(ts: Column) -> Column:

@@ -86,9 +86,8 @@ def _double_value(name: str) -> Column:
     return F.when(_is_number(kind), F.try_variant_get(f, "$", "double"))
 
 
-def _time_value(name: str) -> Column:
-    kind, f = _kind(name), _field(name)
-    return F.when(kind == "STRING", parse_iso_time(F.try_variant_get(f, "$", "string")))
+def _text_value(name: str) -> Column:
+    return F.when(_kind(name) == "STRING", F.try_variant_get(_field(name), "$", "string"))
 
 
 def _absent_or_null(name: str) -> Column:
@@ -121,11 +120,12 @@ def parse_bodies(messages: DataFrame, as_of: dt.datetime | str | None = None, ca
     )
     staged = staged.select("*", *[F.schema_of_variant(_field(n)).alias("_k_" + n) for n in BODY_FIELDS])
 
-    values: dict[str, Column] = {
-        "trip_id": F.when(_kind("trip_id") == "STRING", F.try_variant_get(_field("trip_id"), "$", "string"))
-    }
+    # read once here, since parsing a time looks at its text many times
+    staged = staged.select("*", *[_text_value(n).alias("_t_" + n) for n in TIME_FIELDS])
+
+    values: dict[str, Column] = {"trip_id": _text_value("trip_id")}
     for name in TIME_FIELDS:
-        values[name] = _time_value(name)
+        values[name] = parse_iso_time(F.col("_t_" + name))
     for name in INTEGER_FIELDS:
         values[name] = _integer_value(name)
     for name in DOUBLE_FIELDS:
@@ -154,8 +154,7 @@ def parse_bodies(messages: DataFrame, as_of: dt.datetime | str | None = None, ca
     )
     for name, lo, hi in BOUNDS:
         problems.append(F.when(~bound_holds(v(name), lo, hi), F.lit(f"{name}: out of bounds")))
-    field_problem = F.try_element_at(F.array_compact(F.array(*problems)), F.lit(1))
-    staged = staged.select("*", field_problem.alias("_problem"))
+    staged = staged.select("*", F.coalesce(*problems).alias("_problem"))
 
     error = (
         F.when(~F.col("_utf8"), F.lit("parse_error"))
