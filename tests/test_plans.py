@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from tripyard.operators.rules import rule_messages
 from tripyard.plans import history, messages, raw_trips
 
 HELPERS = {"read_messages", "clean_history", "zone_mart", "hourly_mart", "readiness", "valid_trips", "ingest_events", "archive_lines"}
@@ -56,3 +57,8 @@ def test_parsing_messages_needs_no_array_functions(spark, sf0001):
     """They run a function per item and can't be compiled, which is slow for every message."""
     plan = _plan(messages.parse_messages(spark, sf0001))
     assert "parseJson" in plan and "lambda" not in plan
+
+
+def test_rule_texts_are_built_for_broken_rules_only(spark):
+    for texts in rule_messages():
+        assert str(texts).startswith("Column<'CASE WHEN")

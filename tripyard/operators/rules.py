@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -145,11 +147,19 @@ def is_valid_condition(as_of: dt.datetime | str | None = None, limits: Limits =
 
 
 def rule_messages(as_of: dt.datetime | str | None = None, limits: Limits = USUAL) -> tuple[Column, Column]:
-    """The errors and warnings arrays, each in rule order, with no NULL entries."""
+    """The errors and warnings arrays, each in rule order, with no NULL entries.
+
+    Texts are put together only for events that break a rule, since most break none.
+    """
     clock = as_of_column(as_of)
-    errors = [r.message(clock) for r in business_rules(limits) if r.severity == "error"]
-    warnings = [r.message(clock) for r in business_rules(limits) if r.severity == "warning"]
-    return F.array_compact(F.array(*errors)), F.array_compact(F.array(*warnings))
+
+    def texts(severity: str) -> Column:
+        rules = [r for r in business_rules(limits) if r.severity == severity]
+        fired = reduce(or_, [r.fires(clock) for r in rules])
+        found = F.array_compact(F.array(*[r.message(clock) for r in rules]))
+        return F.when(fired, found).otherwise(F.array().cast("array<string>"))
+
+    return texts("error"), texts("warning")
 
 
 def validate(events: DataFrame, as_of: dt.datetime | str | None = None, limits: Limits = USUAL) -> DataFrame:
